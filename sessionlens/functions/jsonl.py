@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Kinds a line can have: the six JSON types of a valid line, or "malformed".
 OBJECT, ARRAY, STRING, NUMBER, BOOLEAN, NULL = "object", "array", "string", "number", "boolean", "null"
@@ -73,7 +74,7 @@ def json_kind_of(text: str | None, decoder: json.JSONDecoder | None = None) -> s
     return NUMBER
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def json_kind(lines: pd.Series) -> pd.Series:
     """Arrow-batched :func:`json_kind_of` over a column of lines."""
     decoder = strict_decoder()

@@ -85,7 +85,10 @@ FLAT_PREDICTION_TYPES = {
 
 LINE_KEYS = ("line_id", "feed_file", "line_no", "received_at")
 
-_EMPTY_MAP = F.create_map().cast("map<string,variant>")
+
+
+def _empty_map() -> Column:
+    return F.create_map().cast("map<string,variant>")
 
 
 def _field(obj: Column, name: str) -> Column:
@@ -250,7 +253,7 @@ def collection_rows(classified: DataFrame) -> DataFrame:
     per_entry = per_type.select(
         *LINE_KEYS, "meta", "btype", F.explode(as_array(F.col("entries"))).alias("entry_v")
     )
-    entry = F.coalesce(as_object_map(F.col("entry_v")), _EMPTY_MAP)
+    entry = F.coalesce(as_object_map(F.col("entry_v")), _empty_map())
     renamed = F.transform_keys(
         F.map_filter(F.col("meta"), lambda k, _v: k != F.lit("col_timestamp")),
         lambda k, _v: F.when(k == F.lit("timestamp"), F.lit("col_timestamp")).otherwise(k),
@@ -266,8 +269,8 @@ def collection_rows(classified: DataFrame) -> DataFrame:
 def prediction_rows(classified: DataFrame) -> DataFrame:
     """Accepted prediction lines as one row each with the merged ``fields`` map."""
     accepted = classified.where(F.col("reason").isNull())
-    meta = F.coalesce(as_object_map(F.variant_get(F.col("v"), "$.metadata", "variant")), _EMPTY_MAP)
-    pred = F.coalesce(as_object_map(F.variant_get(F.col("v"), "$.prediction", "variant")), _EMPTY_MAP)
+    meta = F.coalesce(as_object_map(F.variant_get(F.col("v"), "$.metadata", "variant")), _empty_map())
+    pred = F.coalesce(as_object_map(F.variant_get(F.col("v"), "$.prediction", "variant")), _empty_map())
     fields = F.map_concat(_without_keys(meta, pred), pred)
     return accepted.select(*LINE_KEYS, fields.alias("fields"))
 

@@ -223,3 +223,116 @@ def join_events_predictions(events: DataFrame, predictions: DataFrame) -> DataFr
         left["col_session_id"] == right["session_id"]
     )
     return left.join(right, cond, "left")
+
+
+# ---- the same results stated in plain SQL over the tables behaviour_events and score_records,
+# used by the tests to check the DataFrame plans above.
+
+_MATCHED_PREDICTIONS_SQL = """
+    SELECT session_id, profile_id, model_name, confidence,
+           CASE WHEN isnan(score) THEN NULL ELSE score END AS score
+    FROM score_records
+    WHERE session_id IS NOT NULL AND profile_id IS NOT NULL
+"""
+
+SESSION_METRICS_SQL = f"""
+WITH ev AS (
+    SELECT session_id AS col_session_id, profile_id AS col_profile_id,
+           count(DISTINCT collection_id) AS number_collection_ids,
+           count(collection_id) AS e
+    FROM behaviour_events GROUP BY session_id, profile_id
+), pr AS (
+    SELECT session_id, profile_id,
+           sum(CASE WHEN score IS NOT NULL AND confidence IS NOT NULL THEN score * confidence END) AS ws,
+           sum(confidence) AS cs,
+           count(CASE WHEN score IS NOT NULL AND confidence IS NOT NULL THEN 1 END) AS n,
+           avg(CASE WHEN model_name = 'swipe_model' THEN score END) AS swipe,
+           count(CASE WHEN model_name = 'keystrokes_model' AND score IS NULL THEN 1 END) AS f
+    FROM ({_MATCHED_PREDICTIONS_SQL}) GROUP BY session_id, profile_id
+)
+SELECT ev.col_session_id, ev.col_profile_id, ev.number_collection_ids,
+       CASE WHEN pr.n > 0 AND pr.cs <> 0 THEN pr.ws / pr.cs END AS weighted_mean_model_score,
+       pr.swipe AS mean_swipe_score,
+       CASE WHEN pr.f > 0 THEN ev.e * pr.f END AS number_failed_keystroke_predictions
+FROM ev LEFT JOIN pr ON ev.col_session_id = pr.session_id AND ev.col_profile_id = pr.profile_id
+"""
+
+COLLECTIONS_PER_SESSION_SQL = """
+SELECT session_id AS col_session_id, profile_id AS col_profile_id,
+       count(DISTINCT collection_id) AS number_collection_ids
+FROM behaviour_events GROUP BY session_id, profile_id
+"""
+
+
+def _weighted_mean_sql(denominator: str) -> str:
+    return f"""
+WITH pairs AS (SELECT DISTINCT session_id, profile_id FROM behaviour_events),
+pr AS (
+    SELECT session_id, profile_id,
+           sum(CASE WHEN score IS NOT NULL AND confidence IS NOT NULL THEN score * confidence END) AS ws,
+           sum({denominator}) AS cs,
+           count(CASE WHEN score IS NOT NULL AND confidence IS NOT NULL THEN 1 END) AS n
+    FROM ({_MATCHED_PREDICTIONS_SQL}) GROUP BY session_id, profile_id
+)
+SELECT pairs.session_id AS col_session_id, pairs.profile_id AS col_profile_id,
+       CASE WHEN pr.n > 0 AND pr.cs <> 0 THEN pr.ws / pr.cs END AS weighted_mean_model_score
+FROM pairs LEFT JOIN pr ON pairs.session_id = pr.session_id AND pairs.profile_id = pr.profile_id
+"""
+
+
+WEIGHTED_MEAN_SCORE_SQL = _weighted_mean_sql("confidence")
+WEIGHTED_MEAN_SCORED_ONLY_SQL = _weighted_mean_sql(
+    "CASE WHEN score IS NOT NULL AND confidence IS NOT NULL THEN confidence END"
+)
+
+MEAN_SWIPE_SCORE_SQL = f"""
+WITH pairs AS (SELECT DISTINCT session_id, profile_id FROM behaviour_events)
+SELECT pairs.session_id AS col_session_id, pairs.profile_id AS col_profile_id,
+       avg(pr.score) AS mean_swipe_score
+FROM pairs JOIN ({_MATCHED_PREDICTIONS_SQL}) pr
+  ON pairs.session_id = pr.session_id AND pairs.profile_id = pr.profile_id
+WHERE pr.model_name = 'swipe_model'
+GROUP BY pairs.session_id, pairs.profile_id
+"""
+
+FAILED_PREDICTIONS_SQL = """
+SELECT profile_id, session_id, collection_id, model_name, CAST(NULL AS DOUBLE) AS score, confidence
+FROM score_records
+WHERE model_name = 'keystrokes_model' AND (score IS NULL OR isnan(score))
+"""
+
+
+def _failed_count_sql(per_event: bool) -> str:
+    value = "ev.e * pr.f" if per_event else "pr.f"
+    return f"""
+WITH ev AS (
+    SELECT session_id, profile_id, count(collection_id) AS e
+    FROM behaviour_events GROUP BY session_id, profile_id
+), pr AS (
+    SELECT session_id, profile_id, count(*) AS f
+    FROM ({_MATCHED_PREDICTIONS_SQL})
+    WHERE model_name = 'keystrokes_model' AND score IS NULL
+    GROUP BY session_id, profile_id
+)
+SELECT ev.session_id AS col_session_id, ev.profile_id AS col_profile_id,
+       {value} AS number_failed_keystroke_predictions
+FROM ev JOIN pr ON ev.session_id = pr.session_id AND ev.profile_id = pr.profile_id
+"""
+
+
+FAILED_KEYSTROKE_COUNT_SQL = _failed_count_sql(per_event=True)
+FAILED_KEYSTROKE_COUNT_PER_PREDICTION_SQL = _failed_count_sql(per_event=False)
+
+PREFIX_COLLECTION_COLUMNS_SQL = """
+SELECT profile_id AS col_profile_id, session_id AS col_session_id, collection_id AS col_collection_id,
+       col_timestamp, behaviour_type AS col_behaviour_type, timestamp AS col_behaviour_timestamp,
+       x AS col_x, y AS col_y, key_hash AS col_key_hash, pressure
+FROM behaviour_events
+"""
+
+JOIN_EVENTS_PREDICTIONS_SQL = f"""
+SELECT ev.*, pr.*
+FROM ({PREFIX_COLLECTION_COLUMNS_SQL}) ev
+LEFT JOIN score_records pr
+  ON ev.col_profile_id = pr.profile_id AND ev.col_session_id = pr.session_id
+"""

@@ -113,3 +113,34 @@ def profile_linkage_components(
     )
     sizes = assigned.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return assigned.join(sizes, "component_id").select("profile_id", "component_id", "component_size")
+
+
+# ---- the same results stated in plain SQL over the tables behaviour_events and score_records,
+# used by the tests to check the DataFrame plans above.
+
+ALL_PROFILES_SQL = """
+SELECT profile_id FROM behaviour_events UNION SELECT profile_id FROM score_records
+"""
+
+PROFILE_SLICE_SQL = """
+SELECT * FROM behaviour_events WHERE profile_id = 'usr_0c1d5e7a93b24f68'
+"""
+
+PROFILE_PARTITION_COUNTS_SQL = """
+SELECT 'collections' AS feed, profile_id, count(*) AS row_count FROM behaviour_events GROUP BY profile_id
+UNION ALL
+SELECT 'predictions' AS feed, profile_id, count(*) AS row_count FROM score_records GROUP BY profile_id
+"""
+
+PROFILE_METRICS_ROLLUP_SQL = """
+SELECT profile_id, count(DISTINCT session_id) AS sessions, count(DISTINCT collection_id) AS collections,
+       count(*) AS entries
+FROM behaviour_events GROUP BY profile_id
+"""
+
+TOP_PROFILES_BY_EVENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY entries DESC, profile_id) AS INTEGER) AS rank_no, profile_id, entries
+FROM (SELECT profile_id, count(*) AS entries FROM behaviour_events
+      WHERE profile_id IS NOT NULL GROUP BY profile_id)
+ORDER BY entries DESC, profile_id LIMIT 10
+"""

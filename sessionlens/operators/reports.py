@@ -138,3 +138,54 @@ def approx_score_quantiles(predictions: DataFrame, *, accuracy: int = 10000) ->
         .agg(q.alias("q"))
         .select("model_name", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+# ---- the same results stated in plain SQL over the tables behaviour_events and score_records,
+# used by the tests to check the DataFrame plans above.
+
+MODEL_SCORE_SUMMARY_SQL = """
+WITH p AS (SELECT model_name, confidence, CASE WHEN isnan(score) THEN NULL ELSE score END AS score
+           FROM score_records)
+SELECT model_name, count(*) AS predictions, count(*) - count(score) AS failed, avg(score) AS mean_score,
+       CASE WHEN count(CASE WHEN score IS NOT NULL AND confidence IS NOT NULL THEN 1 END) > 0
+             AND sum(confidence) <> 0
+            THEN sum(CASE WHEN score IS NOT NULL AND confidence IS NOT NULL THEN score * confidence END)
+                 / sum(confidence) END AS weighted_mean_score
+FROM p GROUP BY model_name
+"""
+
+BEHAVIOUR_TYPE_COUNTS_SQL = """
+SELECT session_id, profile_id, behaviour_type, count(*) AS entries
+FROM behaviour_events GROUP BY session_id, profile_id, behaviour_type
+"""
+
+COLLECTION_EVENT_SPAN_SQL = """
+SELECT collection_id, count(*) AS entries, min(timestamp) AS first_ts, max(timestamp) AS last_ts,
+       max(timestamp) - min(timestamp) AS span_ms
+FROM behaviour_events WHERE collection_id IS NOT NULL GROUP BY collection_id
+"""
+
+PREDICTIONS_WITHOUT_COLLECTION_SQL = """
+SELECT * FROM score_records p
+WHERE collection_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM behaviour_events e WHERE e.collection_id = p.collection_id)
+"""
+
+DUPLICATE_ROW_REPORT_SQL = """
+SELECT 'behaviour_events' AS table_name, (SELECT count(*) FROM behaviour_events) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM behaviour_events)) AS distinct_rows,
+       (SELECT count(*) FROM behaviour_events) - (SELECT count(*) FROM (SELECT DISTINCT * FROM behaviour_events))
+           AS repeated_rows
+UNION ALL
+SELECT 'score_records', (SELECT count(*) FROM score_records),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM score_records)),
+       (SELECT count(*) FROM score_records) - (SELECT count(*) FROM (SELECT DISTINCT * FROM score_records))
+"""
+
+SESSION_COVERAGE_REPORT_SQL = """
+WITH e AS (SELECT session_id, count(*) AS n FROM behaviour_events WHERE session_id IS NOT NULL GROUP BY session_id),
+     p AS (SELECT session_id, count(*) AS n FROM score_records WHERE session_id IS NOT NULL GROUP BY session_id)
+SELECT coalesce(e.session_id, p.session_id) AS session_id, coalesce(e.n, 0) AS events,
+       coalesce(p.n, 0) AS predictions, coalesce(e.n, 0) > 0 AS in_collections, coalesce(p.n, 0) > 0 AS in_predictions
+FROM e FULL OUTER JOIN p ON e.session_id = p.session_id
+"""
