@@ -2,9 +2,10 @@
 
 Spark's own JSON readers are lenient: they accept text after the first value, a second value
 on the same line, bare ``NaN`` and (in ``from_json``) repeated keys.  The feeds need the strict
-rule, so one small vectorised helper decides per line whether the text is exactly one JSON
-value and of what kind.  Everything after that (shape checks, flattening, typing) runs on
-Spark's variant type, JVM-side.
+rule, so one small vectorised helper judges each line: is the text exactly one JSON value,
+of what kind, and does it have the shape the feed needs.  It runs on the JSON the standard
+library already parses in C.  Everything after that (parsing accepted lines into Spark's
+variant type, flattening, typing) runs JVM-side.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Kinds a line can have: the six JSON types of a valid line, or "malformed".
 OBJECT, ARRAY, STRING, NUMBER, BOOLEAN, NULL = "object", "array", "string", "number", "boolean", "null"
@@ -49,18 +50,18 @@ def strict_decoder() -> json.JSONDecoder:
     return json.JSONDecoder(object_pairs_hook=_no_repeated_keys, parse_constant=_no_constants)
 
 
-def json_kind_of(text: str | None, decoder: json.JSONDecoder | None = None) -> str:
-    """Kind of ``text`` under strict JSON: one value, white space around it allowed.
+# Reject reasons, in the order they are tested.
+BLANK, MALFORMED, BAD_SHAPE, MISSING_TIMESTAMP = "blank", "malformed", "bad_shape", "missing_timestamp"
+COLLECTIONS, PREDICTIONS = "collections", "predictions"
 
-    Double-quoted strings only, no NaN or Infinity, nothing after the value and no object
-    with the same key twice; anything else is ``malformed``.
-    """
-    if text is None:
-        return MALFORMED_KIND
-    try:
-        value = (decoder or strict_decoder()).decode(text)
-    except (ValueError, RecursionError):
-        return MALFORMED_KIND
+# Fields that must hold a string (or null) and fields that must hold a number (or null).
+STRING_FIELDS = ("profile_id", "session_id", "collection_id", "model_name", "key_hash")
+NUMBER_FIELDS = ("x", "y", "pressure", "score", "confidence")
+
+_BLANK_CHARS = " \t\n\r\f\v"
+
+
+def _kind(value) -> str:
     if isinstance(value, dict):
         return OBJECT
     if isinstance(value, list):
@@ -74,11 +75,81 @@ def json_kind_of(text: str | None, decoder: json.JSONDecoder | None = None) -> s
     return NUMBER
 
 
-@pandas_udf(StringType())
-def json_kind(lines: pd.Series) -> pd.Series:
-    """Arrow-batched :func:`json_kind_of` over a column of lines."""
-    decoder = strict_decoder()
-    return lines.map(lambda text: json_kind_of(text, decoder))
+def _is_number(value) -> bool:
+    return isinstance(value, (int, float)) and not isinstance(value, bool)
+
+
+def _bad_fields(obj: dict) -> bool:
+    for key in STRING_FIELDS:
+        if key in obj and not (obj[key] is None or isinstance(obj[key], str)):
+            return True
+    for key in NUMBER_FIELDS:
+        if key in obj and not (obj[key] is None or _is_number(obj[key])):
+            return True
+    return False
+
+
+def _shape_error(value: dict, feed: str) -> bool:
+    meta = value.get("metadata")
+    if "metadata" in value and not isinstance(meta, dict):
+        return True
+    if isinstance(meta, dict) and _bad_fields(meta):
+        return True
+    if feed == COLLECTIONS:
+        behaviour = value.get("behaviour")
+        if "behaviour" in value and not isinstance(behaviour, dict):
+            return True
+        mobile = (behaviour or {}).get("mobile")
+        if behaviour and "mobile" in behaviour and not isinstance(mobile, dict):
+            return True
+        for entries in (mobile or {}).values():
+            if not isinstance(entries, list):
+                return True
+            if any(not isinstance(e, dict) or _bad_fields(e) for e in entries):
+                return True
+        return False
+    pred = value.get("prediction")
+    if "prediction" in value and not isinstance(pred, dict):
+        return True
+    return isinstance(pred, dict) and _bad_fields(pred)
+
+
+def line_verdict(text: str | None, feed: str, decoder: json.JSONDecoder | None = None) -> tuple[str, str | None]:
+    """(kind, reject reason) of one raw line of ``feed``; the reason is None when accepted.
+
+    kind is the JSON type of the line's value, or 'blank' / 'malformed'.  Strict JSON means
+    exactly one value with white space around it allowed: double-quoted strings only, no NaN
+    or Infinity, nothing after the value and no object with the same key twice.
+    """
+    if text is None or text.strip(_BLANK_CHARS) == "":
+        return BLANK, BLANK
+    try:
+        value = (decoder or strict_decoder()).decode(text)
+    except (ValueError, RecursionError):
+        return MALFORMED_KIND, MALFORMED
+    kind = _kind(value)
+    if kind != OBJECT or _shape_error(value, feed):
+        return kind, BAD_SHAPE
+    if feed == COLLECTIONS and not (isinstance(value.get("metadata"), dict) and "timestamp" in value["metadata"]):
+        return kind, MISSING_TIMESTAMP
+    return kind, None
+
+
+VERDICT_TYPE = StructType([StructField("kind", StringType()), StructField("reason", StringType())])
+
+
+def verdict_udf(feed: str):
+    """Arrow-batched :func:`line_verdict` for ``feed``: a column of lines to (kind, reason)."""
+    if feed not in (COLLECTIONS, PREDICTIONS):
+        raise ValueError(f"unknown feed {feed!r}")
+
+    @pandas_udf(VERDICT_TYPE)
+    def verdict(lines: pd.Series) -> pd.DataFrame:
+        decoder = strict_decoder()
+        pairs = [line_verdict(text, feed, decoder) for text in lines]
+        return pd.DataFrame(pairs, columns=["kind", "reason"], dtype=object)
+
+    return verdict
 
 
 def is_blank_line(line: Column | str) -> Column:
@@ -95,11 +166,13 @@ def vtype(v: Column) -> Column:
 
 
 def is_vobject(v: Column) -> Column:
-    return vtype(v).startswith("OBJECT")
+    """A JSON object.  Tested by a cast: a schema of a large object costs a walk over all of it."""
+    return as_object_map(v).isNotNull()
 
 
 def is_varray(v: Column) -> Column:
-    return vtype(v).startswith("ARRAY")
+    """A JSON array, tested by a cast as for objects."""
+    return as_array(v).isNotNull()
 
 
 def is_vnull(v: Column) -> Column:
@@ -124,14 +197,15 @@ def is_vinteger(v: Column) -> Column:
 
 def value_kind(v: Column) -> Column:
     """Discovery kind of a variant: 'null', 'string', 'bigint', 'double', 'boolean', 'object', 'array'."""
+    t = vtype(v)
     return (
         F.when(is_vnull(v), F.lit("null"))
-        .when(is_vstring(v), F.lit("string"))
-        .when(is_vinteger(v), F.lit("bigint"))
-        .when(is_vnumber(v), F.lit("double"))
-        .when(vtype(v) == "BOOLEAN", F.lit("boolean"))
-        .when(is_vobject(v), F.lit("object"))
-        .when(is_varray(v), F.lit("array"))
+        .when(t == "STRING", F.lit("string"))
+        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("bigint"))
+        .when(t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.lit("double"))
+        .when(t == "BOOLEAN", F.lit("boolean"))
+        .when(t.startswith("OBJECT"), F.lit("object"))
+        .when(t.startswith("ARRAY"), F.lit("array"))
     )
 
 
@@ -154,9 +228,9 @@ def as_bigint(v: Column) -> Column:
 
 def as_object_map(v: Column) -> Column:
     """A JSON object as MAP<STRING, VARIANT>; NULL for anything else."""
-    return F.when(is_vobject(v), v.try_cast("map<string,variant>"))
+    return v.try_cast("map<string,variant>")
 
 
 def as_array(v: Column) -> Column:
     """A JSON array as ARRAY<VARIANT>; NULL for anything else."""
-    return F.when(is_varray(v), v.try_cast("array<variant>"))
+    return v.try_cast("array<variant>")

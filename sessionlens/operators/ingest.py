@@ -26,18 +26,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.columns import (
-    BAD_SHAPE,
-    BLANK,
-    COLLECTIONS_FEED,
-    MALFORMED,
-    MISSING_TIMESTAMP,
-    PREDICTIONS_FEED,
-)
-from sessionlens.functions.times import epoch_millis, utc_date
+from sessionlens.columns import BLANK, COLLECTIONS_FEED, MALFORMED, PREDICTIONS_FEED
 from sessionlens.functions.jsonl import (
     MALFORMED_KIND,
-    OBJECT,
     as_array,
     as_bigint,
     as_double,
@@ -45,18 +36,11 @@ from sessionlens.functions.jsonl import (
     as_text,
     is_blank_line,
     is_vinteger,
-    is_vnull,
-    is_vnumber,
-    is_vobject,
-    is_varray,
     is_vstring,
-    json_kind,
     value_kind,
+    verdict_udf,
 )
-
-# Fields that must hold a string (or null) and fields that must hold a number (or null).
-STRING_FIELDS = ("profile_id", "session_id", "collection_id", "model_name", "key_hash")
-NUMBER_FIELDS = ("x", "y", "pressure", "score", "confidence")
+from sessionlens.functions.times import epoch_millis, utc_date
 
 # Columns of the flat feeds and their types, in output order.  Keys found beyond these are
 # appended after them, sorted by name.
@@ -91,93 +75,37 @@ def _empty_map() -> Column:
     return F.create_map().cast("map<string,variant>")
 
 
-def _field(obj: Column, name: str) -> Column:
-    """Value of key ``name`` of a variant object: variant, JSON null, or SQL NULL if absent."""
-    return F.variant_get(obj, f"$.{name}", "variant")
-
-
-def _present(obj: Column, name: str) -> Column:
-    return _field(obj, name).isNotNull()
-
-
-def _bad_fields(obj: Column) -> Column:
-    """True when a known string field holds a non-string or a number field a non-number."""
-    conds = []
-    for name in STRING_FIELDS:
-        v = _field(obj, name)
-        conds.append(v.isNotNull() & ~(is_vnull(v) | is_vstring(v)))
-    for name in NUMBER_FIELDS:
-        v = _field(obj, name)
-        conds.append(v.isNotNull() & ~(is_vnull(v) | is_vnumber(v)))
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
-
-
-def _not_object(v: Column) -> Column:
-    """Present (even as JSON null) but not an object."""
-    return v.isNotNull() & ~is_vobject(v)
-
+def _spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over the cluster's cores when the input has fewer partitions than cores.
 
-def _collection_shape_error(v: Column) -> Column:
-    meta = _field(v, "metadata")
-    behaviour = _field(v, "behaviour")
-    mobile = F.variant_get(v, "$.behaviour.mobile", "variant")
-    mobile_values = F.map_values(as_object_map(mobile))
-    bad_entries = F.exists(
-        mobile_values,
-        lambda arr: ~is_varray(arr)
-        | F.exists(as_array(arr), lambda e: ~is_vobject(e) | _bad_fields(e)),
-    )
-    return (
-        _not_object(meta)
-        | _not_object(behaviour)
-        | (is_vobject(behaviour) & _not_object(mobile))
-        | (is_vobject(meta) & _bad_fields(meta))
-        | F.coalesce(bad_entries, F.lit(False))
-    )
-
-
-def _prediction_shape_error(v: Column) -> Column:
-    meta = _field(v, "metadata")
-    pred = _field(v, "prediction")
-    return (
-        _not_object(meta)
-        | _not_object(pred)
-        | (is_vobject(meta) & _bad_fields(meta))
-        | (is_vobject(pred) & _bad_fields(pred))
-    )
+    Judging and parsing lines is CPU work; a feed stored as a few large files would otherwise
+    run on a few tasks.  Inputs of many files are left as they are (no shuffle).
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
 
 
 def classify_lines(lines: DataFrame, feed: str) -> DataFrame:
-    """The lines with ``feed``, ``kind`` (JSON type or malformed), ``v`` (parsed) and ``reason``.
-
-    ``reason`` is NULL for accepted lines.  ``v`` is set for every valid JSON line.
+    """The lines with ``feed``, ``kind`` (JSON type, 'blank' or 'malformed'), ``reason`` (the
+    first reject reason, NULL when accepted) and ``v`` (the parsed value of accepted lines).
     """
     if feed not in (COLLECTIONS_FEED, PREDICTIONS_FEED):
         raise ValueError(f"unknown feed {feed!r}")
-    blank = is_blank_line("line")
-    kind = F.when(blank, F.lit(BLANK)).otherwise(json_kind(F.col("line")))
-    with_kind = lines.select(F.lit(feed).alias("feed"), *lines.columns, kind.alias("kind"))
-    parsed = with_kind.withColumn(
-        "v", F.when(~F.col("kind").isin(BLANK, MALFORMED_KIND), F.try_parse_json(F.col("line")))
+    judged = _spread(lines).select(
+        F.lit(feed).alias("feed"), *lines.columns, verdict_udf(feed)(F.col("line")).alias("verdict")
     )
-    v = F.col("v")
-    shape_error = (
-        _collection_shape_error(v) if feed == COLLECTIONS_FEED else _prediction_shape_error(v)
+    parsed = judged.select(
+        "feed",
+        *lines.columns,
+        F.col("verdict.kind").alias("kind"),
+        F.col("verdict.reason").alias("first_reason"),
+        F.when(F.col("verdict.reason").isNull(), F.try_parse_json(F.col("line"))).alias("v"),
     )
-    reason = (
-        F.when(F.col("kind") == BLANK, F.lit(BLANK))
-        .when(v.isNull(), F.lit(MALFORMED))
-        .when(F.col("kind") != OBJECT, F.lit(BAD_SHAPE))
-        .when(shape_error, F.lit(BAD_SHAPE))
-    )
-    if feed == COLLECTIONS_FEED:
-        reason = reason.when(
-            F.variant_get(v, "$.metadata.timestamp", "variant").isNull(), F.lit(MISSING_TIMESTAMP)
-        )
-    return parsed.withColumn("reason", reason)
+    # A line the strict check accepts but the variant parser cannot hold counts as malformed.
+    reason = F.coalesce(F.col("first_reason"), F.when(F.col("v").isNull(), F.lit(MALFORMED)))
+    return parsed.withColumn("reason", reason).drop("first_reason")
 
 
 def classify_both(collection_lines: DataFrame, prediction_lines: DataFrame) -> DataFrame:
