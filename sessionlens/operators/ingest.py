@@ -31,7 +31,6 @@ from sessionlens.functions.jsonl import (
     MALFORMED_KIND,
     as_array,
     as_bigint,
-    as_double,
     as_object_map,
     as_text,
     is_blank_line,
@@ -89,23 +88,25 @@ def _spread(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame, feed: str) -> DataFrame:
     """The lines with ``feed``, ``kind`` (JSON type, 'blank' or 'malformed'), ``reason`` (the
-    first reject reason, NULL when accepted) and ``v`` (the parsed value of accepted lines).
+    first reject reason, NULL when accepted) and ``v`` (the value of accepted lines as a
+    variant, computed only where a caller uses it).
     """
     if feed not in (COLLECTIONS_FEED, PREDICTIONS_FEED):
         raise ValueError(f"unknown feed {feed!r}")
+    # The verdict is marked nondeterministic only to fence it: the optimizer then keeps later
+    # filters above it instead of pushing them (and their JSON parsing) below the spreading
+    # shuffle into a few input tasks.
+    verdict = verdict_udf(feed).asNondeterministic()
     judged = _spread(lines).select(
-        F.lit(feed).alias("feed"), *lines.columns, verdict_udf(feed)(F.col("line")).alias("verdict")
+        F.lit(feed).alias("feed"), *lines.columns, verdict(F.col("line")).alias("verdict")
     )
-    parsed = judged.select(
+    return judged.select(
         "feed",
         *lines.columns,
         F.col("verdict.kind").alias("kind"),
-        F.col("verdict.reason").alias("first_reason"),
+        F.col("verdict.reason").alias("reason"),
         F.when(F.col("verdict.reason").isNull(), F.try_parse_json(F.col("line"))).alias("v"),
     )
-    # A line the strict check accepts but the variant parser cannot hold counts as malformed.
-    reason = F.coalesce(F.col("first_reason"), F.when(F.col("v").isNull(), F.lit(MALFORMED)))
-    return parsed.withColumn("reason", reason).drop("first_reason")
 
 
 def classify_both(collection_lines: DataFrame, prediction_lines: DataFrame) -> DataFrame:
@@ -166,36 +167,68 @@ def _without_keys(m: Column, other: Column, *also: str) -> Column:
     return F.map_filter(m, keep)
 
 
+# from_json schemas of accepted lines with every value kept as text: a string as its content,
+# a number as written, an object or array as its JSON text, null as NULL.
+_COLLECTION_TEXT_SCHEMA = "metadata map<string,string>, behaviour struct<mobile: map<string, array<map<string,string>>>>"
+_PREDICTION_TEXT_SCHEMA = "metadata map<string,string>, prediction map<string,string>"
+
+
+def _merge_collection_fields(meta: Column, btype: Column, entry: Column) -> Column:
+    """metadata (timestamp renamed col_timestamp), then behaviour_type, then the entry;
+    a later key wins even when its value is null."""
+    renamed = F.transform_keys(
+        F.map_filter(meta, lambda k, _v: k != F.lit("col_timestamp")),
+        lambda k, _v: F.when(k == F.lit("timestamp"), F.lit("col_timestamp")).otherwise(k),
+    )
+    typed_btype = F.map_filter(
+        F.create_map(F.lit("behaviour_type"), btype), lambda k, _v: ~F.map_contains_key(entry, k)
+    )
+    return F.map_concat(_without_keys(renamed, entry, "behaviour_type"), typed_btype, entry)
+
+
 def collection_rows(classified: DataFrame) -> DataFrame:
     """Accepted collection lines as one row per entry with the merged ``fields`` map.
 
-    ``fields`` is MAP<STRING, VARIANT> holding every key of the flat row; line columns stay
+    ``fields`` is MAP<STRING, VARIANT>, so each value keeps its JSON type; line columns stay
     alongside so callers can trace rows to their line.
     """
     accepted = classified.where(F.col("reason").isNull())
     meta = as_object_map(F.variant_get(F.col("v"), "$.metadata", "variant"))
     mobile = as_object_map(F.variant_get(F.col("v"), "$.behaviour.mobile", "variant"))
-    per_type = accepted.select(
-        *LINE_KEYS, meta.alias("meta"), F.explode(mobile).alias("btype", "entries")
-    )
+    per_type = accepted.select(*LINE_KEYS, meta.alias("meta"), F.explode(mobile).alias("btype", "entries"))
     per_entry = per_type.select(
         *LINE_KEYS, "meta", "btype", F.explode(as_array(F.col("entries"))).alias("entry_v")
     )
     entry = F.coalesce(as_object_map(F.col("entry_v")), _empty_map())
-    renamed = F.transform_keys(
-        F.map_filter(F.col("meta"), lambda k, _v: k != F.lit("col_timestamp")),
-        lambda k, _v: F.when(k == F.lit("timestamp"), F.lit("col_timestamp")).otherwise(k),
-    )
-    btype = F.map_filter(
-        F.create_map(F.lit("behaviour_type"), F.col("btype").cast("variant")),
-        lambda k, _v: ~F.map_contains_key(entry, k),
-    )
-    fields = F.map_concat(_without_keys(renamed, entry, "behaviour_type"), btype, entry)
+    fields = _merge_collection_fields(F.col("meta"), F.col("btype").cast("variant"), entry)
+    return per_entry.select(*LINE_KEYS, fields.alias("fields"))
+
+
+def collection_text_rows(classified: DataFrame) -> DataFrame:
+    """As :func:`collection_rows` with ``fields`` as MAP<STRING, STRING> of value texts.
+
+    Parsed straight from the line text with a fixed schema, which is several times cheaper
+    than building variants; used where a value's text is all that matters.
+    """
+    accepted = classified.where(F.col("reason").isNull())
+    # Parse once into a column.  explode_outer plus an explicit filter keeps the optimizer from
+    # inferring a non-empty filter that would parse every line a second time.
+    docs = accepted.select(*LINE_KEYS, F.from_json(F.col("line"), _COLLECTION_TEXT_SCHEMA).alias("doc"))
+    per_type = docs.select(
+        *LINE_KEYS,
+        F.col("doc.metadata").alias("meta"),
+        F.explode_outer("doc.behaviour.mobile").alias("btype", "entries"),
+    ).where(F.col("btype").isNotNull())
+    per_entry = per_type.select(
+        *LINE_KEYS, "meta", "btype", F.explode_outer("entries").alias("entry")
+    ).where(F.col("entry").isNotNull())
+    entry = F.coalesce(F.col("entry"), F.create_map().cast("map<string,string>"))
+    fields = _merge_collection_fields(F.col("meta"), F.col("btype"), entry)
     return per_entry.select(*LINE_KEYS, fields.alias("fields"))
 
 
 def prediction_rows(classified: DataFrame) -> DataFrame:
-    """Accepted prediction lines as one row each with the merged ``fields`` map."""
+    """Accepted prediction lines as one row each with the merged ``fields`` map (variants)."""
     accepted = classified.where(F.col("reason").isNull())
     meta = F.coalesce(as_object_map(F.variant_get(F.col("v"), "$.metadata", "variant")), _empty_map())
     pred = F.coalesce(as_object_map(F.variant_get(F.col("v"), "$.prediction", "variant")), _empty_map())
@@ -203,17 +236,22 @@ def prediction_rows(classified: DataFrame) -> DataFrame:
     return accepted.select(*LINE_KEYS, fields.alias("fields"))
 
 
-def _typed(value: Column, kind: str) -> Column:
-    if kind == "string":
-        return as_text(value)
-    if kind == "text":
-        return as_text(value)
-    if kind == "double":
-        return as_double(value)
-    if kind == "bigint":
-        return as_bigint(value)
-    if kind == "boolean":
-        return F.when(F.schema_of_variant(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+def prediction_text_rows(classified: DataFrame) -> DataFrame:
+    """As :func:`prediction_rows` with ``fields`` as MAP<STRING, STRING> of value texts."""
+    accepted = classified.where(F.col("reason").isNull())
+    docs = accepted.select(*LINE_KEYS, F.from_json(F.col("line"), _PREDICTION_TEXT_SCHEMA).alias("doc"))
+    empty = F.create_map().cast("map<string,string>")
+    meta = F.coalesce(F.col("doc.metadata"), empty)
+    pred = F.coalesce(F.col("doc.prediction"), empty)
+    return docs.select(*LINE_KEYS, F.map_concat(_without_keys(meta, pred), pred).alias("fields"))
+
+
+def _typed_text(value: Column, kind: str) -> Column:
+    """A value text as a column of ``kind``; the ingest checks already fixed number fields."""
+    if kind in ("string", "text"):
+        return value
+    if kind in ("double", "bigint", "boolean"):
+        return value.try_cast(kind)
     raise ValueError(f"unknown field type {kind!r}")
 
 
@@ -251,9 +289,24 @@ def discover_fields(collection_lines: DataFrame, prediction_lines: DataFrame) ->
     return _field_discovery(cols, COLLECTIONS_FEED).unionByName(_field_discovery(preds, PREDICTIONS_FEED))
 
 
-def _extra_types(rows: DataFrame, feed: str, known: Mapping[str, str]) -> dict[str, str]:
-    """Types of keys found in ``rows`` beyond ``known`` (a small driver-side result)."""
-    found = _field_discovery(rows, feed).where(~F.col("field").isin(list(known))).collect()
+def _extra_types(classified: DataFrame, feed: str, known: Mapping[str, str]) -> dict[str, str]:
+    """Types of the keys found in the flat rows beyond ``known``.
+
+    Key names come from the cheap text parse; only when unknown keys exist are values parsed
+    with their JSON types to type them.  Both results are small (one row per field name).
+    """
+    text_rows = collection_text_rows(classified) if feed == COLLECTIONS_FEED else prediction_text_rows(classified)
+    names = [
+        r["field"]
+        for r in text_rows.select(F.explode(F.map_keys("fields")).alias("field"))
+        .where(~F.col("field").isin(list(known)))
+        .distinct()
+        .collect()
+    ]
+    if not names:
+        return {}
+    rows = collection_rows(classified) if feed == COLLECTIONS_FEED else prediction_rows(classified)
+    found = _field_discovery(rows, feed).where(F.col("field").isin(names)).collect()
     types = {}
     for r in sorted(found, key=lambda r: r["field"]):
         kind = r["value_type"]
@@ -263,7 +316,10 @@ def _extra_types(rows: DataFrame, feed: str, known: Mapping[str, str]) -> dict[s
 
 def _flat(rows: DataFrame, known: Mapping[str, str], extra: Mapping[str, str], keep: tuple[str, ...]) -> DataFrame:
     columns = {**known, **{k: v for k, v in extra.items() if k not in known}}
-    exprs = [_typed(F.col("fields")[name], kind).cast(_SPARK_TYPE[kind]).alias(name) for name, kind in columns.items()]
+    exprs = [
+        _typed_text(F.col("fields")[name], kind).cast(_SPARK_TYPE[kind]).alias(name)
+        for name, kind in columns.items()
+    ]
     return rows.select(*keep, *exprs)
 
 
@@ -281,11 +337,12 @@ def flatten_collections(
     columns; pass ``extra_fields`` (name to 'string', 'double', 'bigint' or 'boolean') to fix
     them, as a stream must, or leave it None to discover them with one small aggregate.
     """
-    rows = collection_rows(classified if classified is not None else classify_lines(collection_lines, COLLECTIONS_FEED))
+    if classified is None:
+        classified = classify_lines(collection_lines, COLLECTIONS_FEED)
     if extra_fields is None:
-        extra_fields = _extra_types(rows, COLLECTIONS_FEED, FLAT_COLLECTION_TYPES)
+        extra_fields = _extra_types(classified, COLLECTIONS_FEED, FLAT_COLLECTION_TYPES)
     keep = LINE_KEYS if keep_line_columns else ()
-    return _flat(rows, FLAT_COLLECTION_TYPES, extra_fields, keep)
+    return _flat(collection_text_rows(classified), FLAT_COLLECTION_TYPES, extra_fields, keep)
 
 
 def flatten_predictions(
@@ -300,11 +357,12 @@ def flatten_predictions(
     ``score`` and ``confidence`` are doubles; integers become 0.0 or 1.0.  Extra keys are
     handled as in :func:`flatten_collections`.
     """
-    rows = prediction_rows(classified if classified is not None else classify_lines(prediction_lines, PREDICTIONS_FEED))
+    if classified is None:
+        classified = classify_lines(prediction_lines, PREDICTIONS_FEED)
     if extra_fields is None:
-        extra_fields = _extra_types(rows, PREDICTIONS_FEED, FLAT_PREDICTION_TYPES)
+        extra_fields = _extra_types(classified, PREDICTIONS_FEED, FLAT_PREDICTION_TYPES)
     keep = LINE_KEYS if keep_line_columns else ()
-    return _flat(rows, FLAT_PREDICTION_TYPES, extra_fields, keep)
+    return _flat(prediction_text_rows(classified), FLAT_PREDICTION_TYPES, extra_fields, keep)
 
 
 def explode_behaviour_types(collection_lines: DataFrame) -> DataFrame:

@@ -46,25 +46,23 @@ def read_jsonl(frame_schema: StructType, spark, path: str) -> DataFrame:
     return spark.read.schema(frame_schema).json(path)
 
 
-def export_by_profile(
-    frame: DataFrame,
-    root: str,
-    *,
-    full_refresh: bool = False,
-    files_per_profile: int = 8,
-) -> None:
+def export_by_profile(frame: DataFrame, root: str, *, full_refresh: bool = False) -> None:
     """JSON Lines under ``root/profile-id=<value>/``, records keeping their ``profile_id``.
 
     Folder names are escaped by Spark so any id forms one folder; NULL and empty ids share
     Spark's default partition folder.  A rerun replaces only the folders of profiles present
     in ``frame`` (dynamic partition overwrite); ``full_refresh`` replaces the whole root.
-    Rows are clustered by profile before writing so each profile gets at most
-    ``files_per_profile`` files, and a hash salt spreads a hot profile over that many tasks
-    instead of one.
+
+    Rows are range-partitioned on (profile, row hash) before writing: small profiles share a
+    task and get one file each, while a profile holding a large share of the rows spans
+    several consecutive ranges, so its rows are written by several tasks instead of one.
     """
-    salt = F.pmod(F.xxhash64(*frame.columns), F.lit(files_per_profile))
     part = F.when(F.col("profile_id") != "", F.col("profile_id"))
-    clustered = frame.withColumn(PROFILE_PARTITION, part).repartition(PROFILE_PARTITION, salt)
+    spread = F.xxhash64(*frame.columns)
+    clustered = (
+        frame.withColumn(PROFILE_PARTITION, part)
+        .repartitionByRange(PROFILE_PARTITION, spread)
+    )
     (
         clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if full_refresh else "dynamic")
