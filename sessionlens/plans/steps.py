@@ -40,6 +40,7 @@ from sessionlens.sinks.files import (
     write_single_jsonl,
 )
 from sessionlens.sources.flat import METRICS_SCHEMA
+from sessionlens.storage import path_exists
 
 FLAT_DIR = "flat"
 QUARANTINE_DIR = "quarantine"
@@ -59,10 +60,7 @@ def _path(root: str, *parts: str) -> str:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a job output at ``path`` was committed (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(_path(path, "_SUCCESS"))
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(marker))
+    return path_exists(spark, _path(path, "_SUCCESS"))
 
 
 # ---- step one ----------------------------------------------------------------------------

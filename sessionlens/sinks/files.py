@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sessionlens.storage import path_exists
+
 # Folder name prefix of the per-profile exports: <root>/profile-id=<value>/.
 PROFILE_PARTITION = "profile-id"
 
@@ -57,6 +59,9 @@ def export_by_profile(frame: DataFrame, root: str, *, full_refresh: bool = False
     task and get one file each, while a profile holding a large share of the rows spans
     several consecutive ranges, so its rows are written by several tasks instead of one.
     """
+    # Dynamic overwrite stages every folder and moves it into place; a new root has nothing
+    # to keep, so it is written directly.
+    replace_all = full_refresh or not path_exists(frame.sparkSession, root)
     part = F.when(F.col("profile_id") != "", F.col("profile_id"))
     spread = F.xxhash64(*frame.columns)
     clustered = (
@@ -65,7 +70,7 @@ def export_by_profile(frame: DataFrame, root: str, *, full_refresh: bool = False
     )
     (
         clustered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if full_refresh else "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .option("ignoreNullFields", "false")
         .partitionBy(PROFILE_PARTITION)
         .json(root)

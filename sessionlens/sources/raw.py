@@ -25,9 +25,8 @@ def read_jsonl_folder(spark: SparkSession, path: str) -> DataFrame:
     and line number.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
         .select(
             F.col("value"),
             F.col("_metadata.file_path").alias("feed_file"),
