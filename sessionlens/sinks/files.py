@@ -78,6 +78,9 @@ def export_by_profile(frame: DataFrame, root: str, *, full_refresh: bool = False
 
 
 def read_profile_export(spark, root: str, schema: StructType) -> DataFrame:
-    """Rows of a per-profile export, with the records' own columns (folder names ignored)."""
-    frame = spark.read.schema(schema).option("basePath", root).json(root)
-    return frame.select(*schema.fieldNames())
+    """Rows of a per-profile export with the records' own columns.
+
+    The folders are read by a glob, so no partition column is inferred from folder names
+    (they cannot tell NULL from empty anyway); each record carries its ``profile_id``.
+    """
+    return spark.read.schema(schema).json(f"{root.rstrip('/')}/{PROFILE_PARTITION}=*")
