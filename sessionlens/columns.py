@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from sessionlens.functions.jsonl import BAD_SHAPE, BLANK, MALFORMED, MISSING_TIMESTAMP
+
 # Identifier columns of both flat feeds.
 PROFILE = "profile_id"
 SESSION = "session_id"
@@ -60,8 +62,6 @@ MISSING_IN_COLLECTIONS = "Missing_in_Collections"
 MISSING_BEHAVIOUR_TYPE = "Collections_Missing_Behaviour_Type"
 MISSING_MODEL_NAME = "Predictions_Missing_Model_Names"
 
-# Reject reasons of the raw-line ingest, in the order they are tested.
-BLANK = "blank"
-MALFORMED = "malformed"
-BAD_SHAPE = "bad_shape"
-MISSING_TIMESTAMP = "missing_timestamp"
+# Reject reasons of the raw-line ingest, in the order they are tested; defined beside the
+# line check that assigns them.
+REJECT_REASONS = (BLANK, MALFORMED, BAD_SHAPE, MISSING_TIMESTAMP)

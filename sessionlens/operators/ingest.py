@@ -11,8 +11,11 @@ Every line gets at most one reject reason, the first that applies:
   ``confidence`` is neither number nor null;
 * ``missing_timestamp`` (collections): ``metadata`` is absent or has no ``timestamp`` key.
 
-Accepted lines are parsed once into Spark's variant type and flattened JVM-side.  A flat row
-merges its objects left to right with the later key winning even when its value is null:
+Lines are judged by one Arrow-batched check (strict JSON needs it, see
+``sessionlens.functions.jsonl``); everything after runs JVM-side.  Accepted lines are
+flattened from ``from_json`` string maps, and read as Spark variants where a value's JSON type
+matters (field discovery, timestamps).  A flat row merges its objects left to right with the
+later key winning even when its value is null:
 collections merge metadata (``timestamp`` renamed ``col_timestamp``), then
 ``behaviour_type`` (the key under ``behaviour.mobile``), then the entry; predictions merge
 metadata, then the prediction object.  Keys beyond the known columns are discovered and
@@ -26,7 +29,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.columns import BLANK, COLLECTIONS_FEED, MALFORMED, PREDICTIONS_FEED
+from sessionlens.columns import BLANK, COLLECTIONS_FEED, PREDICTIONS_FEED
 from sessionlens.functions.jsonl import (
     MALFORMED_KIND,
     as_array,
