@@ -71,9 +71,12 @@ def profile_linkage_components(
     with the same non-null session in either feed.  Only sessions with two or more profiles
     form links, so the iteration runs on that (usually small) bipartite edge set.  Labels
     start as the profile id and spread by minimum: each session takes the least label of its
-    profiles, each profile the least label of its sessions, until no label changes.  Every
-    round is checkpointed to cut the lineage.  ``component_id`` is the least profile id in
-    the component and ``component_size`` its number of profiles.
+    profiles, each profile the least label of its sessions, and then jumps to the label of
+    its label (a label is always a profile of the same component), so a long chain of
+    profiles settles in a number of rounds that grows with the logarithm of its length, not
+    with the length.  The rounds end when no label changes; every round is checkpointed to
+    cut the lineage.  ``component_id`` is the least profile id in the component and
+    ``component_size`` its number of profiles.
     """
     checkpoint_root(events.sparkSession)
     pairs = _session_links(events, predictions)
@@ -92,12 +95,19 @@ def profile_linkage_components(
         proposed = edges.join(session_label, "session_id").groupBy("profile_id").agg(
             F.min("label").alias("proposed")
         )
+        spread = labels.join(proposed, "profile_id", "left").select(
+            "profile_id",
+            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("spread"),
+            F.col("label").alias("old_label"),
+        )
+        # Jump: take the spread label of the profile named by one's own spread label.
+        target = spread.select(F.col("profile_id").alias("target"), F.col("spread").alias("target_label"))
         updated = (
-            labels.join(proposed, "profile_id", "left")
+            spread.join(target, spread["spread"] == target["target"], "left")
             .select(
                 "profile_id",
-                F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("new_label"),
-                F.col("label").alias("old_label"),
+                F.least(F.col("spread"), F.coalesce(F.col("target_label"), F.col("spread"))).alias("new_label"),
+                "old_label",
             )
             .checkpoint()
         )
