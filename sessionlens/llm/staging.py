@@ -1,0 +1,51 @@
+"""Intermediate tables in the shared folder that ``spark.checkpoint.dir`` names.
+
+A staged table cuts the lineage: executors lost later cost a re-read, not a recomputation, and
+rows that were numbered or sampled once stay as they are.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sessionlens.storage import scratch_folder
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A new shared folder name, removed together with its content when the session's JVM ends."""
+    path = scratch_folder(spark, purpose)
+    file_system, hadoop_path = _file_system(spark, path)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return path
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and return it as read back.
+
+    The shuffle files of the write are removed as soon as it has ended.
+    """
+    spark = df.sparkSession
+    path = f"{new_folder(spark, purpose)}/table"
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(staged: DataFrame) -> None:
+    """Remove the files of a table that ``stage`` returned, once nothing reads it any more."""
+    spark = staged.sparkSession
+    for folder in {name.rsplit("/", 1)[0] for name in staged.inputFiles()}:
+        file_system, hadoop_path = _file_system(spark, folder)
+        file_system.delete(hadoop_path, True)
