@@ -6,10 +6,12 @@ returns one row per document (or per piece of one).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import quality_discriminant, quality_rules, secret_scan, toxicity
+from sessionlens.llm import language_model, packing, quality_discriminant, quality_rules, secret_scan, toxicity
 from sessionlens.llm.staging import stage
 from sessionlens.tables import read_table
 
@@ -84,3 +86,24 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & quality_rules.keep(rules)).alias("kept"),
     )
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents' tokens in sequences of up to 4096; the tokenizer is found in the folder TOKENIZER_DIR."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, root, "documents"), path, ["doc_id"])
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a bigram model of nine tenths of them, and under word counts alone."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    model = language_model.train(documents.where(F.coalesce(_part(10) != 0, F.lit(True))))
+    return language_model.with_scores(documents, model, ["doc_id"]).select(
+        "doc_id",
+        F.coalesce(_part(10) == 0, F.lit(False)).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -82,31 +82,31 @@ class SubsequenceMachine:
         return np.bincount(rows, weights * self.weights[index], len(words)) + self.bias
 
 
-def _kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
-    """Kernel of each word with each landmark, given as dense columns of subsequence weights."""
+def _kernel(words: list[str], known: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """Kernel of each word with each landmark; ``landmarks`` has a row of weights for each subsequence in ``known``."""
     rows, index, weights = subsequences(words)
-    result = np.zeros((len(words), landmarks.shape[1]), np.float32)
+    at = np.minimum(np.searchsorted(known, index), len(known) - 1)
+    shared = known[at] == index
+    rows, at, weights = rows[shared], at[shared], weights[shared]
     order = np.argsort(rows, kind="stable")
-    bounds = np.searchsorted(rows[order], np.arange(len(words) + 1))
-    for word, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
-        part = order[start:end]
-        result[word] = weights[part] @ landmarks[index[part]]
+    rows, at, weights = rows[order], at[order], weights[order]
+    bounds = np.searchsorted(rows, np.arange(len(words) + 1))
+    result = np.zeros((len(words), landmarks.shape[1]))
+    for word in np.unique(rows):
+        part = slice(bounds[word], bounds[word + 1])
+        result[word] = weights[part] @ landmarks[at[part]]
     return result
 
 
-def _dense(words: list[str]) -> np.ndarray:
-    rows, index, weights = subsequences(words)
-    columns = np.zeros((LETTERS**LENGTH, len(words)), np.float32)
-    np.add.at(columns, (index, rows), weights)
-    return columns
-
-
 def _fit(words: list[str], y: np.ndarray, importance: np.ndarray, landmarks: list[str]) -> SubsequenceMachine:
-    columns = _dense(landmarks)
-    values, vectors = np.linalg.eigh((columns.T @ columns).astype(float))
+    rows, index, weights = subsequences(landmarks)
+    known, at = np.unique(index, return_inverse=True)
+    columns = np.zeros((len(known), len(landmarks)))
+    np.add.at(columns, (at, rows), weights)
+    values, vectors = np.linalg.eigh(columns.T @ columns)
     usable = values > 1e-6 * values.max()
     projection = vectors[:, usable] / np.sqrt(values[usable])
-    x = np.column_stack([_kernel(words, columns) @ projection, np.ones(len(words))])
+    x = np.column_stack([_kernel(words, known, columns) @ projection, np.ones(len(words))])
     ridge = np.diag([*np.ones(x.shape[1] - 1), 1e-3])
     w, active = np.zeros(x.shape[1]), np.ones(len(y), bool)
     for _ in range(50):  # Newton steps on the squared hinge loss end when the support vectors stay the same
@@ -116,7 +116,9 @@ def _fit(words: list[str], y: np.ndarray, importance: np.ndarray, landmarks: lis
         if (now == active).all():
             break
         active = now
-    return SubsequenceMachine((columns @ (projection @ w[:-1])).astype(np.float32), float(w[-1]))
+    folded = np.zeros(LETTERS**LENGTH, np.float32)
+    folded[known] = columns @ (projection @ w[:-1])
+    return SubsequenceMachine(folded, float(w[-1]))
 
 
 def train(toxic: dict[str, int], clean: dict[str, int], n_landmarks: int = 240, cost: float = 1.0) -> SubsequenceMachine:
