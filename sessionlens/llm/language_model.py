@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from sessionlens.llm.hashing import TextBlock, mix, text_blocks, words_of
-from sessionlens.llm.staging import new_folder, stage
+from sessionlens.staging import new_folder, stage
 
 START, END = np.uint64(1), np.uint64(2)
 _PAIRS_AT_ONCE = 3_000_000

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from sessionlens.llm.staging import stage
+from sessionlens.staging import stage
 
 _KEPT_WORDS = 400_000
 _PUNCTUATED = re.compile(r"([.,!?;:*%&$#|](?<=[^\W_].)[.,!?;:*%&$#|]*)(?!\S)")

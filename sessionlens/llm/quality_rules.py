@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionlens.llm.staging import stage
+from sessionlens.staging import stage
 
 _SPACE = " \t\n\x0b\f\r"
 _SPACE_CLASS = r"[ \t\n\x0B\f\r]"

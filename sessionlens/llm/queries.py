@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import language_model, packing, quality_discriminant, quality_rules, secret_scan, toxicity
-from sessionlens.llm.staging import stage
+from sessionlens.llm import language_model, packing, quality_discriminant, quality_rules, secret_scan, similar_documents, toxicity
+from sessionlens.staging import stage
 from sessionlens.tables import read_table
 
 
@@ -107,3 +107,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 90 % or more of their three-word shingles."""
+    return similar_documents.similar_groups(read_table(spark, root, "documents"), size=3, percent=90)
