@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import language_model, packing, quality_discriminant, quality_rules, secret_scan, similar_documents, toxicity
+from sessionlens.llm import language_model, packing, quality_discriminant, quality_rules, repeated_bytes, repeated_passages, secret_scan, similar_documents, toxicity
 from sessionlens.staging import stage
 from sessionlens.tables import read_table
 
@@ -112,3 +112,17 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a similarity of 90 % or more of their three-word shingles."""
     return similar_documents.similar_groups(read_table(spark, root, "documents"), size=3, percent=90)
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without runs of 13 words that an earlier document has too."""
+    return repeated_passages.without_repeated_passages(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier in the corpus."""
+    return repeated_bytes.without_repeated_bytes(read_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
