@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import language_model, packing, quality_discriminant, quality_rules, repeated_bytes, repeated_passages, secret_scan, similar_documents, toxicity
+from sessionlens.llm import contamination, language_model, packing, quality_discriminant, quality_rules, repeated_bytes, repeated_passages, secret_scan, similar_documents, toxicity
 from sessionlens.staging import stage
 from sessionlens.tables import read_table
 
@@ -126,3 +126,18 @@ def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
     return repeated_bytes.without_repeated_bytes(read_table(spark, root, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is text of the benchmark, and of how many of its items."""
+    found = contamination.find_contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.transform("hits", lambda hit: hit["item"].cast("string"))))
+    return found.select("doc_id", "n_words", contamination.covered_words("hits").alias("n_hit"), items.alias("items"), F.size("near_items").alias("n_near_items")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "n_near_items",
+    )
