@@ -76,16 +76,17 @@ def _anchored(items: Items, method: Method) -> tuple[np.ndarray, np.ndarray, np.
     return text, first, at[first]
 
 
-def _new(*columns: np.ndarray) -> np.ndarray:
+def changes(*columns: np.ndarray) -> np.ndarray:
     """True where a row differs from the one before."""
     result = np.ones(len(columns[0]), bool)
     result[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
     return result
 
 
-def _packed(buckets: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[pa.Array]]:
+def packed_by(buckets: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[pa.Array]]:
+    """The distinct buckets, and for each column the bytes of its values in every bucket."""
     order = np.argsort(buckets, kind="stable")
-    starts = np.flatnonzero(_new(buckets[order])) if len(order) else order
+    starts = np.flatnonzero(changes(buckets[order])) if len(order) else order
     ends = np.append(starts[1:], len(order))
     return buckets[order][starts], [pa.array([c[order[a:b]].tobytes() for a, b in zip(starts, ends, strict=False)], pa.binary()) for c in columns]
 
@@ -94,7 +95,7 @@ def _repeated_anchors(documents: DataFrame, key: str, text: str, method: Method,
     """``key`` and ``anchors``: the hashes of its anchors that occur more than once in the corpus."""
 
     def known(keys: np.ndarray, anchors: np.ndarray) -> pa.RecordBatch:
-        numbers, packed = _packed(keys, [anchors])
+        numbers, packed = packed_by(keys, [anchors])
         n = len(numbers)
         return pa.RecordBatch.from_arrays(
             [pa.array(numbers % buckets), pa.array(numbers), packed[0], pa.nulls(n, pa.binary())], names=["bucket", "key", "anchors", "keys"]
@@ -104,10 +105,10 @@ def _repeated_anchors(documents: DataFrame, key: str, text: str, method: Method,
         keys, anchors, often = map(np.concatenate, zip(*parts, strict=True))
         order = np.argsort(anchors, kind="stable")
         keys, anchors, often = keys[order], anchors[order], often[order]
-        first = _new(anchors)
+        first = changes(anchors)
         repeated = np.bincount(np.cumsum(first) - 1, np.where(often, 2, 1))[np.cumsum(first) - 1] > 1
         yield known(keys[repeated], anchors[repeated])
-        numbers, packed = _packed((anchors[first] >> np.uint64(33)).astype(np.int64) % buckets, [anchors[first], keys[first]])
+        numbers, packed = packed_by((anchors[first] >> np.uint64(33)).astype(np.int64) % buckets, [anchors[first], keys[first]])
         yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.nulls(len(numbers), pa.int64()), *packed], names=["bucket", "key", "anchors", "keys"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,11 +118,11 @@ def _repeated_anchors(documents: DataFrame, key: str, text: str, method: Method,
             for block in text_blocks(batch.column(1)):
                 items = method.items(block)
                 row, _, at = _anchored(items, method)
-                places = _new(row, at)
+                places = changes(row, at)
                 row, anchors = row[places], items.runs[at[places]]
                 order = np.lexsort((anchors, row))
                 row, anchors = row[order], anchors[order]
-                once = np.flatnonzero(_new(row, anchors))
+                once = np.flatnonzero(changes(row, anchors))
                 often = np.diff(np.append(once, len(row))) > 1
                 held.append((all_keys[block.first_row + row[once]], anchors[once], often & method.within))
                 size += len(once)
@@ -137,9 +138,9 @@ def _repeated_anchors(documents: DataFrame, key: str, text: str, method: Method,
         anchors, keys = (np.frombuffer(b"".join(rest.column(c).to_pylist()), kind) for c, kind in (("anchors", np.uint64), ("keys", np.int64)))
         order = np.argsort(anchors, kind="stable")
         anchors, keys = anchors[order], keys[order]
-        first = _new(anchors)
+        first = changes(anchors)
         repeated = ~first | ~np.append(first[1:], True)
-        numbers, packed = _packed(keys[repeated], [anchors[repeated]])
+        numbers, packed = packed_by(keys[repeated], [anchors[repeated]])
         return pa.concat_tables([done.select(["key", "anchors"]), pa.table({"key": numbers, "anchors": packed[0]})])
 
     found = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text).mapInArrow(find, "bucket long, key long, anchors binary, keys binary")
@@ -152,7 +153,7 @@ def _ranges(keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     keys, starts, ends = keys[order], starts[order], ends[order]
     if len(keys):
         # Raising each key's positions above all of the one before lets one running maximum serve all of them.
-        lift = np.cumsum(_new(keys)) * (int(ends.max()) + 1)
+        lift = np.cumsum(changes(keys)) * (int(ends.max()) + 1)
         reach = np.maximum.accumulate(ends + lift)
         first = np.flatnonzero(np.append(True, starts[1:] + lift[1:] > reach[:-1]))
         last = np.append(first[1:], len(keys)) - 1
@@ -172,7 +173,7 @@ def repeated_ranges(documents: DataFrame, key: str, text: str, method: Method) -
     def flush(held: list[Segments]) -> Iterator[pa.RecordBatch]:
         segments = Segments.concat(held)
         order = np.lexsort((segments.starts, segments.keys, segments.contents))
-        first = _new(segments.contents[order])
+        first = changes(segments.contents[order])
         leader = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
         settled = ~first if method.within else segments.keys[order] > segments.keys[leader]
         copies, rest = order[settled], order[~settled]
@@ -184,7 +185,7 @@ def repeated_ranges(documents: DataFrame, key: str, text: str, method: Method) -
         bucket = (segments.anchors[rest] >> np.uint64(33)).astype(np.int64) % buckets
         order = np.argsort(bucket, kind="stable")
         rest, bucket = rest[order], bucket[order]
-        begins = np.flatnonzero(_new(bucket)) if len(bucket) else order
+        begins = np.flatnonzero(changes(bucket)) if len(bucket) else order
         for a, b in zip(begins, np.append(begins[1:], len(bucket)), strict=False):
             mine = rest[a:b]
             payloads = [segments.payloads[i] for i in mine]
@@ -199,7 +200,7 @@ def repeated_ranges(documents: DataFrame, key: str, text: str, method: Method) -
             for block in text_blocks(batch.column(1)):
                 items = method.items(block)
                 row, first, at = _anchored(items, method)
-                begins = np.flatnonzero(_new(row, at))
+                begins = np.flatnonzero(changes(row, at))
                 row, first, anchors = row[begins], first[begins], items.runs[at[begins]]
                 counts = np.diff(np.append(begins, len(at)))
                 wanted = np.zeros(len(begins), bool)

@@ -15,14 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import LongType
 
 from sessionlens.llm.hashing import mix, run_hashes, text_blocks, words_of
+from sessionlens.llm.repeats import changes, packed_by
 from sessionlens.operators.components import connected_components
 from sessionlens.staging import stage
 
 CELL_TOKENS = 1_000_000
 """Families with more shingles are compared in pairs of parts of about this size."""
+SIGNATURES_AT_ONCE = 3_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -90,9 +92,9 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[n
     return tuple(np.concatenate(x) for x in zip(*result, strict=True))
 
 
-def describe(documents: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
-    """``key``, the number of shingles, a fingerprint of the whole set and its signatures."""
-    schema = documents.select(key).schema.add("n_shingles", LongType()).add("fingerprint", LongType()).add("signatures", ArrayType(LongType()))
+def describe(documents: DataFrame, key: str, text: str, size: int) -> DataFrame:
+    """``key``, the number of shingles and a fingerprint of the whole set."""
+    schema = documents.select(key).schema.add("n_shingles", LongType()).add("fingerprint", LongType())
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,18 +103,62 @@ def describe(documents: DataFrame, key: str, text: str, size: int, percent: int)
                 with np.errstate(over="ignore"):
                     sums = np.concatenate([[0], np.cumsum(mix(hashes), dtype=np.uint64)]).astype(np.uint64)
                     prints = mix(sums[offsets[1:]] - sums[offsets[:-1]] + sizes.astype(np.uint64))
-                rows, found = signatures(hashes, offsets, percent)
-                order = np.argsort(rows, kind="stable")
-                bounds = np.searchsorted(rows[order], np.arange(len(sizes) + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(found[order].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(sizes)), pa.array(sizes.astype(np.int64)), pa.array(prints.view(np.int64)), lists],
-                    names=schema.names,
+                    [batch.column(0).slice(first, len(sizes)), pa.array(sizes.astype(np.int64)), pa.array(prints.view(np.int64))], names=schema.names
                 )
 
     return documents.select(key, text).mapInArrow(compute, schema)
 
 
+def _by_signature(signs: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(node, smallest node with a common signature) without repeats, and each signature with its smallest node."""
+    order = np.lexsort((nodes, signs))
+    signs, nodes = signs[order], nodes[order]
+    first = changes(signs)
+    least = nodes[np.maximum.accumulate(np.where(first, np.arange(len(nodes)), 0))]
+    edges = np.unique(np.stack([nodes, least])[:, nodes != least], axis=1)
+    return edges[0], edges[1], signs[first], nodes[first]
+
+
+def shared_signatures(documents: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """Edges ``a``, ``b`` that connect all documents with a common signature.
+
+    Each task connects its own documents first and passes on one for each signature, so no signature is
+    ever held more often than there are tasks.
+    """
+    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = ["bucket", "a", "b", "signs", "nodes"]
+
+    def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        a, b, signs, nodes = _by_signature(*map(np.concatenate, zip(*held, strict=True)))
+        for bucket, columns, nulls in ((a % buckets, [a, b], 0), ((signs >> np.uint64(33)).astype(np.int64) % buckets, [signs, nodes], 1)):
+            numbers, packed = packed_by(bucket, columns)
+            empty = [pa.nulls(len(numbers), pa.binary())] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), *(empty + packed if nulls else packed + empty)], names=names)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for first, hashes, offsets in shingle_sets(batch.column(1), size):
+                rows, found = signatures(hashes, offsets, percent)
+                held.append((found, keys[first + rows]))
+                count += len(rows)
+                if count > SIGNATURES_AT_ONCE:
+                    yield from flush(held)
+                    held, count = [], 0
+        if count:
+            yield from flush(held)
+
+    def connect(group: pa.Table) -> pa.Table:
+        a, b, signs, nodes = (np.frombuffer(b"".join(x for x in group.column(c).to_pylist() if x), np.uint64 if c == "signs" else np.int64) for c in names[1:])
+        more_a, more_b, _, _ = _by_signature(signs, nodes)
+        return pa.table({"a": np.concatenate([a, more_a]), "b": np.concatenate([b, more_b])})
+
+    found = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text).mapInArrow(find, "bucket long, a binary, b binary, signs binary, nodes binary")
+    return found.groupBy("bucket").applyInArrow(connect, "a long, b long")
+
+
 def link_sets(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the first set that it is linked to, directly or through others, by a token-group matrix."""
     count, sizes = len(offsets) - 1, np.diff(offsets)
@@ -173,20 +219,14 @@ def _links(families: DataFrame, documents: DataFrame, key: str, text: str, size:
 def similar_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links, for every document.
 
-    Two documents link if the Jaccard similarity of their shingle sets is ``percent`` or more.  Texts without words link
+    Keys are integers.  Two documents link if the Jaccard similarity of their shingle sets is ``percent`` or more.  Texts without words link
     with nothing.  Rows that share a key count as one document; a row with a NULL key takes the group of its copies.
     """
-    sets = stage(describe(documents, key, text, size, percent), "shingle-sets")
+    sets = stage(describe(documents, key, text, size), "shingle-sets")
     classes = sets.where(f"n_shingles > 0 and {key} is not null").groupBy("fingerprint", "n_shingles").agg(F.min(key).alias("first"))
-    first = sets.join(classes.select(F.col("first").alias(key), "fingerprint", "n_shingles"), [key, "fingerprint", "n_shingles"]).distinct()
-    signed = first.select(F.col(key).alias("node"), F.explode("signatures").alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    families = connected_components(
-        signed.join(shared, "signature").select(F.col("node").alias("a"), F.col("least").alias("b")).where("a != b")
-    )
-    sized = stage(
-        families.withColumnRenamed("component", "family").join(first.select(F.col(key).alias("node"), "n_shingles"), "node"), "families"
-    )
+    families = connected_components(shared_signatures(documents, key, text, size, percent)).withColumnRenamed("component", "family")
+    distinct = families.join(classes.select(F.col("first").alias("node"), "n_shingles"), "node")
+    sized = stage(distinct, "families")
     components = connected_components(_links(sized, documents, key, text, size, percent))
     grouped = classes.join(components, F.col("first") == F.col("node"), "left").select(
         "fingerprint", "n_shingles", F.coalesce("component", "first").alias("component")
