@@ -39,6 +39,14 @@ def smaller_than_next(text: np.ndarray) -> np.ndarray:
     return rises
 
 
+def _tied(values: np.ndarray) -> np.ndarray:
+    """True for values equal to the one before or after."""
+    same, result = values[1:] == values[:-1], np.zeros(len(values), bool)
+    result[1:] |= same
+    result[:-1] |= same
+    return result
+
+
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """All suffixes in the order of their first ``depth`` bytes (at least)."""
     eights, rises = _eights(text, depth), smaller_than_next(text)
@@ -47,9 +55,7 @@ def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     group = np.cumsum(np.append(True, np.diff(eights[direct]) != 0)) if len(direct) else direct
     open_ = np.arange(len(direct))
     for at in range(8, depth, 8):
-        tied = group[open_]
-        same = np.append(tied[1:] == tied[:-1], False)
-        open_ = open_[same | np.append(False, same[:-1])]
+        open_ = open_[_tied(group[open_])]
         if not len(open_):
             break
         values = eights[direct[open_] + at]
@@ -126,8 +132,7 @@ def _method(window: int) -> Method:
         inside = suffixes - begins[owner]
         full = inside < segments.counts[mine][owner]
         suffixes, group, owner, inside = suffixes[full], group[full], owner[full], inside[full]
-        same = np.append(group[1:] == group[:-1], False) if len(group) else full[:0]
-        several = same | np.append(False, same[:-1])[: len(same)]
+        several = _tied(group)
         group, keys, starts = group[several], segments.keys[mine][owner[several]], (segments.starts[mine][owner] + inside)[several]
         order = np.lexsort((starts, keys, group))
         later = order[~np.append(True, np.diff(group[order]) != 0)[: len(order)]]

@@ -27,6 +27,7 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG_STRING = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_LEAN = 30
 _SYMBOL = np.full(256, len(SYMBOLS))
 _SYMBOL[list(SYMBOLS)] = range(len(SYMBOLS))
 _STATES = len(SYMBOLS) + 1  # the last one stands for every other byte
@@ -78,14 +79,17 @@ def learn_ratios(documents: DataFrame, text: str = "text") -> np.ndarray:
     """Log-likelihood ratio of each character pair, random string against ordinary text.
 
     The labelled samples are the documents' own: values that the fixed patterns find are secrets,
-    everything else is ordinary.  All documents count, and unseen pairs get one pseudo-count.  Half of the
+    everything else is ordinary.  All documents count.  Half of the
     random strings' model is uniform, for alphabets that no known secret here uses.
     """
     counted = documents.select(F.col(text)).mapInArrow(_count, "is_secret boolean, pair int, n long")
     rows = counted.groupBy("is_secret", "pair").agg(F.sum("n").alias("n")).collect()  # at most 2 * 68 ** 2 rows
-    counts = np.ones((2, _STATES, _STATES))
+    counts = np.zeros((2, _STATES, _STATES))
     for is_secret, pair, n in rows:
         counts[int(is_secret), pair // _STATES, pair % _STATES] += n
+    # Rare pairs lean on how frequent the second character is.
+    single = counts.sum(axis=1, keepdims=True) + 1
+    counts += _LEAN * single / single.sum(axis=2, keepdims=True)
     likelihood = np.log(counts / counts.sum(axis=2, keepdims=True))
     random = np.logaddexp(likelihood[1], -np.log(_STATES)) - np.log(2)
     return (random - likelihood[0]).ravel()
