@@ -77,16 +77,16 @@ def _empty_map() -> Column:
     return F.create_map().cast("map<string,variant>")
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Lines spread over the cluster's cores when the input has fewer partitions than cores.
+LINE_PARTITIONS = "sessionlens.linePartitions"
+"""Session setting: deal raw lines out to so many tasks before they are judged.
 
-    Judging and parsing lines is CPU work; a feed stored as a few large files would otherwise
-    run on a few tasks.  Inputs of many files are left as they are (no shuffle).
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.isStreaming or lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores)
+Unset, the tasks follow the files' splits.  It helps where a feed comes in few, unsplittable files.
+"""
+
+
+def _spread(lines: DataFrame) -> DataFrame:
+    partitions = lines.sparkSession.conf.get(LINE_PARTITIONS, None)
+    return lines.repartition(int(partitions)) if partitions and not lines.isStreaming else lines
 
 
 def classify_lines(lines: DataFrame, feed: str) -> DataFrame:
@@ -292,7 +292,7 @@ def discover_fields(collection_lines: DataFrame, prediction_lines: DataFrame) ->
     return _field_discovery(cols, COLLECTIONS_FEED).unionByName(_field_discovery(preds, PREDICTIONS_FEED))
 
 
-def _extra_types(classified: DataFrame, feed: str, known: Mapping[str, str]) -> dict[str, str]:
+def extra_field_types(classified: DataFrame, feed: str, known: Mapping[str, str]) -> dict[str, str]:
     """Types of the keys found in the flat rows beyond ``known``.
 
     Key names come from the cheap text parse; only when unknown keys exist are values parsed
@@ -309,20 +309,31 @@ def _extra_types(classified: DataFrame, feed: str, known: Mapping[str, str]) ->
     if not names:
         return {}
     rows = collection_rows(classified) if feed == COLLECTIONS_FEED else prediction_rows(classified)
-    found = _field_discovery(rows, feed).where(F.col("field").isin(names)).collect()
+    found = {r["field"]: r["value_type"] for r in _field_discovery(rows, feed).where(F.col("field").isin(names)).collect()}
+    texts = text_rows.select(F.explode("fields").alias("field", "text")).where(F.col("field").isin(names) & F.col("text").isNotNull())
+    written = texts.groupBy("field").agg(
+        F.bool_and(F.col("text").rlike(r"^-?\d+$")).alias("whole"), F.bool_and(F.col("text").try_cast("bigint").isNotNull()).alias("fits")
+    )
+    whole = {r["field"]: (r["whole"], r["fits"]) for r in written.collect()}
     types = {}
-    for r in sorted(found, key=lambda r: r["field"]):
-        kind = r["value_type"]
-        types[r["field"]] = kind if kind in ("double", "bigint", "boolean") else "string"
+    for name, kind in sorted(found.items()):
+        if kind == "bigint" and whole.get(name) != (True, True):
+            kind = "double" if not whole[name][0] else "string"  # 1.0 has a fraction; long integers keep their digits as text
+        types[name] = kind if kind in ("double", "bigint", "boolean") else "string"
     return types
 
 
 def _flat(rows: DataFrame, known: Mapping[str, str], extra: Mapping[str, str], keep: tuple[str, ...]) -> DataFrame:
+    """Rows as columns.  A key that differs from an earlier column only in case gets ``_2``, ``_3``, ... added."""
     columns = {**known, **{k: v for k, v in extra.items() if k not in known}}
-    exprs = [
-        _typed_text(F.col("fields")[name], kind).cast(_SPARK_TYPE[kind]).alias(name)
-        for name, kind in columns.items()
-    ]
+    taken, exprs = set(), []
+    for name, kind in columns.items():
+        column, n = name, 1
+        while column.lower() in taken:
+            n += 1
+            column = f"{name}_{n}"
+        taken.add(column.lower())
+        exprs.append(_typed_text(F.col("fields")[name], kind).cast(_SPARK_TYPE[kind]).alias(column))
     return rows.select(*keep, *exprs)
 
 
@@ -343,7 +354,7 @@ def flatten_collections(
     if classified is None:
         classified = classify_lines(collection_lines, COLLECTIONS_FEED)
     if extra_fields is None:
-        extra_fields = _extra_types(classified, COLLECTIONS_FEED, FLAT_COLLECTION_TYPES)
+        extra_fields = extra_field_types(classified, COLLECTIONS_FEED, FLAT_COLLECTION_TYPES)
     keep = LINE_KEYS if keep_line_columns else ()
     return _flat(collection_text_rows(classified), FLAT_COLLECTION_TYPES, extra_fields, keep)
 
@@ -363,7 +374,7 @@ def flatten_predictions(
     if classified is None:
         classified = classify_lines(prediction_lines, PREDICTIONS_FEED)
     if extra_fields is None:
-        extra_fields = _extra_types(classified, PREDICTIONS_FEED, FLAT_PREDICTION_TYPES)
+        extra_fields = extra_field_types(classified, PREDICTIONS_FEED, FLAT_PREDICTION_TYPES)
     keep = LINE_KEYS if keep_line_columns else ()
     return _flat(prediction_text_rows(classified), FLAT_PREDICTION_TYPES, extra_fields, keep)
 
@@ -398,16 +409,27 @@ def merge_precedence(prediction_lines: DataFrame) -> DataFrame:
     )
 
 
+MAX_MILLIS = 253_402_300_799_999
+"""The last millisecond of the year 9999; numbers beyond it (either side of 1970) are no times."""
+
+
+def _whole_millis(raw: Column) -> Column:
+    """A JSON integer within the range of times; NULL for anything else, also for numbers like 1.0."""
+    written = F.get_json_object(F.col("line"), "$.metadata.timestamp")
+    millis = as_bigint(raw)
+    return F.when(is_vinteger(raw) & written.rlike(r"^-?\d+$") & millis.between(-MAX_MILLIS, MAX_MILLIS), millis)
+
+
 def parse_instant(raw: Column) -> Column:
     """Instant of a metadata timestamp: a JSON integer is epoch ms (UTC); ISO-8601 text with
-    a zone or Z is that instant, without a zone it is read as UTC; anything else is NULL."""
+    a zone or Z is that instant, without a zone (a date alone too) it is read as UTC; anything
+    else is NULL."""
     text = F.variant_get(raw, "$", "string")
-    has_zone = text.rlike(r"(Z|z|[+-]\d{2}(:?\d{2})?)$")
-    iso = text.rlike(r"^\d{4}-\d{2}-\d{2}")
-    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    from_text = F.when(iso, zoned.try_cast("timestamp"))
-    millis = as_bigint(raw)
-    return F.when(is_vinteger(raw), F.timestamp_millis(millis)).when(is_vstring(raw), from_text)
+    date_only = text.rlike(r"^\d{4}-\d{2}-\d{2}$")
+    timed = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d")
+    has_zone = text.rlike(r"[T ]\d.*(Z|z|[+-]\d{2}(:?\d{2})?)$")
+    zoned = F.when(date_only, F.concat(text, F.lit("T00:00:00Z"))).when(has_zone, text).when(timed, F.concat(text, F.lit("Z")))
+    return F.when(is_vstring(raw), zoned.try_cast("timestamp")).otherwise(F.timestamp_millis(_whole_millis(raw)))
 
 
 def normalize_timestamps(collection_lines: DataFrame) -> DataFrame:
@@ -427,10 +449,10 @@ def late_collection_arrivals(collection_lines: DataFrame, delay_ms: int) -> Data
     than ``delay_ms``; ``delay_ms`` in the output is the measured delay."""
     accepted = classify_lines(collection_lines, COLLECTIONS_FEED).where(F.col("reason").isNull())
     raw = F.variant_get(F.col("v"), "$.metadata.timestamp", "variant")
-    t = as_bigint(raw)
+    t = _whole_millis(raw)
     delay = epoch_millis(accepted, "received_at") - t
     return (
-        accepted.where(is_vinteger(raw) & t.isNotNull())
+        accepted.where(t.isNotNull())
         .select(
             "line_id",
             as_text(F.variant_get(F.col("v"), "$.metadata.collection_id", "variant")).alias("collection_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionlens.columns import COLLECTIONS_FEED, PREDICTIONS_FEED
-from sessionlens.storage import checkpoint_root
+from sessionlens.operators.components import connected_components
 
 
 def all_profiles(events: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -62,61 +62,18 @@ def _session_links(events: DataFrame, predictions: DataFrame) -> DataFrame:
     return pairs.where(F.col("session_id").isNotNull() & F.col("profile_id").isNotNull()).distinct()
 
 
-def profile_linkage_components(
-    events: DataFrame, predictions: DataFrame, *, max_iterations: int = 100
-) -> DataFrame:
+def profile_linkage_components(events: DataFrame, predictions: DataFrame) -> DataFrame:
     """Connected components of profiles linked through shared sessions.
 
     Nodes are the non-null profiles of both feeds; two profiles are linked when they occur
-    with the same non-null session in either feed.  Only sessions with two or more profiles
-    form links, so the iteration runs on that (usually small) bipartite edge set.  Labels
-    start as the profile id and spread by minimum: each session takes the least label of its
-    profiles, each profile the least label of its sessions, and then jumps to the label of
-    its label (a label is always a profile of the same component), so a long chain of
-    profiles settles in a number of rounds that grows with the logarithm of its length, not
-    with the length.  The rounds end when no label changes; every round is checkpointed to
-    cut the lineage.  ``component_id`` is the least profile id in the component and
+    with the same non-null session in either feed, so each session links its profiles to its
+    smallest one.  ``component_id`` is the least profile id in the component and
     ``component_size`` its number of profiles.
     """
-    checkpoint_root(events.sparkSession)
     pairs = _session_links(events, predictions)
-    linking = (
-        pairs.groupBy("session_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select("session_id")
-    )
-    edges = pairs.join(linking, "session_id", "left_semi").checkpoint()
-    labels = edges.select("profile_id").distinct().withColumn("label", F.col("profile_id")).checkpoint()
-    for _ in range(max_iterations):
-        session_label = edges.join(labels, "profile_id").groupBy("session_id").agg(
-            F.min("label").alias("label")
-        )
-        proposed = edges.join(session_label, "session_id").groupBy("profile_id").agg(
-            F.min("label").alias("proposed")
-        )
-        spread = labels.join(proposed, "profile_id", "left").select(
-            "profile_id",
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("spread"),
-            F.col("label").alias("old_label"),
-        )
-        # Jump: take the spread label of the profile named by one's own spread label.
-        target = spread.select(F.col("profile_id").alias("target"), F.col("spread").alias("target_label"))
-        updated = (
-            spread.join(target, spread["spread"] == target["target"], "left")
-            .select(
-                "profile_id",
-                F.least(F.col("spread"), F.coalesce(F.col("target_label"), F.col("spread"))).alias("new_label"),
-                "old_label",
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("new_label") != F.col("old_label")).limit(1).count()
-        labels = updated.select("profile_id", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"profile linkage did not converge in {max_iterations} rounds")
+    shared = pairs.groupBy("session_id").agg(F.min("profile_id").alias("b"), F.max("profile_id").alias("most")).where("b < most")
+    edges = pairs.join(shared, "session_id").select(F.col("profile_id").alias("a"), "b")
+    labels = connected_components(edges).select(F.col("node").alias("profile_id"), F.col("component").alias("label"))
     nodes = all_profiles(events, predictions).where(F.col("profile_id").isNotNull())
     assigned = nodes.join(labels, "profile_id", "left").select(
         "profile_id", F.coalesce("label", "profile_id").alias("component_id")

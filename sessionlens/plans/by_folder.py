@@ -371,9 +371,9 @@ def _run(query) -> None:
 def _stream_flatten(spark: SparkSession, root: str, name: str, feed: str) -> DataFrame:
     out = scratch_folder(spark, f"stream-{feed}")
     columns = ingest.FLAT_COLLECTION_TYPES if feed == COLLECTIONS_FEED else ingest.FLAT_PREDICTION_TYPES
-    _run(streams.flatten_stream(_table_stream(spark, root, name), feed, out, f"{out}/_checkpoint", extra_fields={}))
+    _run(streams.flatten_stream(_table_stream(spark, root, name), feed, out, f"{out}/_checkpoint"))
     back = streams.read_batches(spark, f"{out}/flat")
-    return back.select(*columns.keys())
+    return back.select(*columns, *(c for c in back.columns if c not in columns))
 
 
 def streaming_flatten_collections(spark: SparkSession, root: str) -> DataFrame:

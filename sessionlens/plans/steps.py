@@ -2,9 +2,9 @@
 
 Step one flattens the raw feeds (quarantining bad lines) and exports the flat feeds by
 profile; step two computes the session metrics and publishes them; step three runs the
-data-quality reports.  Every output is written with overwrite semantics and marked complete
-by Spark's ``_SUCCESS`` file, so a rerun replaces everything and a resumed run skips only the
-steps whose outputs are complete.
+data-quality reports.  Every output is written with overwrite semantics, and each completed step
+is recorded with a fingerprint of the input, so a rerun replaces everything and a resumed run
+skips only the steps that are complete for the same input.
 
 Output layout under ``out_root``::
 
@@ -22,11 +22,13 @@ Output layout under ``out_root``::
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sessionlens.columns import COLLECTIONS_FEED, PREDICTIONS_FEED
 from sessionlens.operators import ingest
@@ -105,6 +107,12 @@ def flatten_predictions_job(spark: SparkSession, lines: DataFrame, out_root: str
     return flatten_job(spark, lines, PREDICTIONS_FEED, out_root)
 
 
+def _of_same_profiles(exported: DataFrame, frame: DataFrame) -> DataFrame:
+    """Exported rows of the profiles in ``frame``; folders of earlier exports stay but don't count."""
+    mine = frame.select(F.col("profile_id").alias("mine")).distinct()
+    return exported.join(mine, exported["profile_id"].eqNullSafe(F.col("mine")), "left_semi")
+
+
 def profile_partition_export(
     spark: SparkSession,
     events: DataFrame,
@@ -119,7 +127,7 @@ def profile_partition_export(
     for feed, frame, folder in exports:
         root = _path(out_root, folder)
         export_by_profile(frame, root, full_refresh=full_refresh)
-        back = read_profile_export(spark, root, frame.schema)
+        back = _of_same_profiles(read_profile_export(spark, root, frame.schema), frame)
         counts.append(
             back.groupBy("profile_id").agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(feed).alias("feed"), "profile_id", "row_count"
@@ -131,7 +139,7 @@ def profile_partition_export(
 def export_feed_by_profile(spark: SparkSession, frame: DataFrame, root: str) -> DataFrame:
     """Export one flat feed by profile under ``root``; rows read back per profile_id."""
     export_by_profile(frame, root)
-    back = read_profile_export(spark, root, frame.schema)
+    back = _of_same_profiles(read_profile_export(spark, root, frame.schema), frame)
     return back.groupBy("profile_id").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -171,6 +179,34 @@ def quality_checks_job(
 
 # ---- the whole run -----------------------------------------------------------------------
 
+def _fingerprint(collection_lines: DataFrame, prediction_lines: DataFrame) -> str:
+    """Identifies the raw lines of a run by their number and an order-free sum of hashes."""
+    parts = []
+    for lines in (collection_lines, prediction_lines):
+        total = F.sum(F.xxhash64("line_id", "feed_file", "line_no", "line").cast("decimal(38,0)"))
+        parts += lines.agg(F.count("*"), total).first()
+    return ":".join(map(str, parts))
+
+
+class _Steps:
+    """Which steps are complete for the given input; a step's record also keeps its result's schema."""
+
+    def __init__(self, spark: SparkSession, out_root: str, run: str, resume: bool) -> None:
+        self.spark, self.root, self.run, self.resume = spark, _path(out_root, "_steps"), run, resume
+
+    def finished(self, step: str) -> StructType | None:
+        path = _path(self.root, step)
+        if not self.resume or not is_complete(self.spark, path):
+            return None
+        record = self.spark.read.parquet(path).first()
+        return StructType.fromJson(json.loads(record["schema"])) if record["run"] == self.run else None
+
+    def record(self, step: str, result: DataFrame) -> DataFrame:
+        row = self.spark.range(1).select(F.lit(self.run).alias("run"), F.lit(result.schema.json()).alias("schema"))
+        write_parquet(row, _path(self.root, step))
+        return result
+
+
 def end_to_end_run(
     spark: SparkSession,
     collection_lines: DataFrame,
@@ -181,31 +217,24 @@ def end_to_end_run(
 ) -> DataFrame:
     """All three steps from the raw feeds; returns the session metrics as published.
 
-    With ``resume`` a step whose outputs are already committed is not run again, so a run
-    restarted after a stop continues where it ended; without it every output is rebuilt.
+    With ``resume`` a step that was completed for the very same input lines is not run again, so a
+    run restarted after a stop continues where it ended; outputs of other input are rebuilt.
     Each step writes with overwrite, so neither way leaves a duplicate or a partial output.
     """
-    flat_paths = {feed: _path(out_root, FLAT_DIR, feed) for feed in (COLLECTIONS_FEED, PREDICTIONS_FEED)}
+    steps = _Steps(spark, out_root, _fingerprint(collection_lines, prediction_lines), resume)
     flat = {}
     for feed, lines in ((COLLECTIONS_FEED, collection_lines), (PREDICTIONS_FEED, prediction_lines)):
-        if resume and is_complete(spark, flat_paths[feed]) and is_complete(spark, _path(out_root, QUARANTINE_DIR, feed)):
-            flat[feed] = spark.read.json(flat_paths[feed], primitivesAsString=False)
+        if schema := steps.finished(f"flatten-{feed}"):
+            flat[feed] = spark.read.schema(schema).json(_path(out_root, FLAT_DIR, feed))
         else:
-            flat[feed] = flatten_job(spark, lines, feed, out_root)
+            flat[feed] = steps.record(f"flatten-{feed}", flatten_job(spark, lines, feed, out_root))
     events, predictions = flat[COLLECTIONS_FEED], flat[PREDICTIONS_FEED]
-    if not (
-        resume
-        and is_complete(spark, _path(out_root, COLLECTIONS_EXPORT))
-        and is_complete(spark, _path(out_root, PREDICTIONS_EXPORT))
-    ):
-        profile_partition_export(spark, events, predictions, out_root)
-    metrics_done = all(
-        is_complete(spark, _path(out_root, d)) for d in (METRICS_PARQUET, METRICS_JSON, METRICS_SINGLE)
-    )
-    if resume and metrics_done:
+    if not steps.finished("export"):
+        steps.record("export", profile_partition_export(spark, events, predictions, out_root))
+    if steps.finished("metrics"):
         metrics = spark.read.parquet(_path(out_root, METRICS_PARQUET))
     else:
-        metrics = session_metrics_job(spark, events, predictions, out_root)
-    if not (resume and is_complete(spark, _path(out_root, QUALITY_REPORT))):
-        quality_checks_job(spark, events, predictions, out_root)
+        metrics = steps.record("metrics", session_metrics_job(spark, events, predictions, out_root))
+    if not steps.finished("quality"):
+        steps.record("quality", quality_checks_job(spark, events, predictions, out_root))
     return metrics
