@@ -413,14 +413,19 @@ MAX_MILLIS = 253_402_300_799_999
 """The last millisecond of the year 9999; numbers beyond it (either side of 1970) are no times."""
 
 
-def _whole_millis(raw: Column) -> Column:
-    """A JSON integer within the range of times; NULL for anything else, also for numbers like 1.0."""
-    written = F.get_json_object(F.col("line"), "$.metadata.timestamp")
+def _whole_millis(raw: Column, line: str | None = None) -> Column:
+    """A JSON integer within the range of times, else NULL.
+
+    Variants drop the fraction of numbers like 1.0; given the column of the ``line``, its text settles it.
+    """
     millis = as_bigint(raw)
-    return F.when(is_vinteger(raw) & written.rlike(r"^-?\d+$") & millis.between(-MAX_MILLIS, MAX_MILLIS), millis)
+    whole = is_vinteger(raw) & millis.between(-MAX_MILLIS, MAX_MILLIS)
+    if line:
+        whole = whole & F.get_json_object(line, "$.metadata.timestamp").rlike(r"^-?\d+$")
+    return F.when(whole, millis)
 
 
-def parse_instant(raw: Column) -> Column:
+def parse_instant(raw: Column, line: str | None = None) -> Column:
     """Instant of a metadata timestamp: a JSON integer is epoch ms (UTC); ISO-8601 text with
     a zone or Z is that instant, without a zone (a date alone too) it is read as UTC; anything
     else is NULL."""
@@ -429,7 +434,7 @@ def parse_instant(raw: Column) -> Column:
     timed = text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d")
     has_zone = text.rlike(r"[T ]\d.*(Z|z|[+-]\d{2}(:?\d{2})?)$")
     zoned = F.when(date_only, F.concat(text, F.lit("T00:00:00Z"))).when(has_zone, text).when(timed, F.concat(text, F.lit("Z")))
-    return F.when(is_vstring(raw), zoned.try_cast("timestamp")).otherwise(F.timestamp_millis(_whole_millis(raw)))
+    return F.when(is_vstring(raw), zoned.try_cast("timestamp")).otherwise(F.timestamp_millis(_whole_millis(raw, line)))
 
 
 def normalize_timestamps(collection_lines: DataFrame) -> DataFrame:
@@ -440,7 +445,7 @@ def normalize_timestamps(collection_lines: DataFrame) -> DataFrame:
         "line_id",
         as_text(F.variant_get(F.col("v"), "$.metadata.collection_id", "variant")).alias("collection_id"),
         as_text(raw).alias("raw_value"),
-        parse_instant(raw).alias("col_time"),
+        parse_instant(raw, "line").alias("col_time"),
     )
 
 
@@ -449,7 +454,7 @@ def late_collection_arrivals(collection_lines: DataFrame, delay_ms: int) -> Data
     than ``delay_ms``; ``delay_ms`` in the output is the measured delay."""
     accepted = classify_lines(collection_lines, COLLECTIONS_FEED).where(F.col("reason").isNull())
     raw = F.variant_get(F.col("v"), "$.metadata.timestamp", "variant")
-    t = _whole_millis(raw)
+    t = _whole_millis(raw, "line")
     delay = epoch_millis(accepted, "received_at") - t
     return (
         accepted.where(t.isNotNull())
