@@ -1,8 +1,8 @@
 """Similar documents: exact join on the Jaccard similarity of word shingles, and its connected groups.
 
-First, signatures split the documents into families so that no link leaves a family.  The shingles are dealt by hash into
-more parts than two similar sets can differ in, so at least two parts are equal; documents that share the content of a
-part share a family.  Within a family a token-group matrix finds the links: similar documents form
+First, signatures split the documents into families so that no link leaves a family.  With all shingles in one order, the
+rarest first, two similar sets have a common shingle among the first few of each; documents that share one of those
+share a family.  Within a family a token-group matrix finds the links: similar documents form
 groups, each group stores the union of its shingles, a document's overlap with that union bounds its overlap
 with every member, and only groups that can reach the threshold are opened and compared exactly.
 """
@@ -25,6 +25,12 @@ from sessionlens.staging import stage
 CELL_TOKENS = 1_000_000
 """Families with more shingles are compared in pairs of parts of about this size."""
 SIGNATURES_AT_ONCE = 3_000_000
+_SLICES = 64
+_SLICE_CELLS = 1 << 16
+"""Shingles are counted by hash in 64 * 65536 cells of two bytes: 8 MB for a corpus of any size.
+
+The counts only order the shingles.  Shared cells make some families larger, but any order finds all links.
+"""
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -49,47 +55,63 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
         yield block.first_row, found[new], np.searchsorted(rows[new], np.arange(block.rows + 1))
 
 
-def _levels(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """First set size of each size level, and the number of parts there."""
-    starts = [1]
-    while starts[-1] < 1 << 31:
-        starts.append(max(starts[-1] + 1, starts[-1] * 3 // 2))
-    largest = np.array(starts[1:]) - 1
-    differ = 2 * largest * (100 - percent) // (100 + percent)  # elements in which two similar sets of that size can differ
-    return np.array(starts), np.where(differ > 0, differ + 2, 1)
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(42)).astype(np.int64)
+
 
+def shingle_frequencies(documents: DataFrame, text: str, size: int) -> np.ndarray:
+    """How often the shingles of each cell occur in the corpus, up to 65535."""
+    schema = "part int, slice long, cells binary, counts binary"
+    names = ["part", "slice", "cells", "counts"]
 
-def signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    def packed(part: int, number: int, counts: np.ndarray) -> pa.RecordBatch:
+        used = np.flatnonzero(counts)
+        columns = [used.astype(np.uint16).tobytes(), np.minimum(counts[used], 65535).astype(np.uint16).tobytes()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([part], pa.int32()), pa.array([number], pa.int64()), *(pa.array([c], pa.binary()) for c in columns)], names=names
+        )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_SLICES * _SLICE_CELLS, np.uint32)
+        part = 0
+        for batch in batches:
+            part = batch.column(0)[0].as_py() if len(batch) else part
+            for _, hashes, _ in shingle_sets(batch.column(1), size):
+                np.add.at(counts, _cells(hashes), np.uint32(1))
+        for number, own in enumerate(counts.reshape(_SLICES, -1)):
+            yield packed(part, number, own)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for part, number, cells, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                total = totals.setdefault((part, number), np.zeros(_SLICE_CELLS, np.int64))
+                total[np.frombuffer(cells, np.uint16)] += np.frombuffer(counts, np.uint16)
+        for (part, number), total in totals.items():
+            yield packed(part, number, total)
+
+    # Tasks are added up in parts of 64 first, so that no task reads what all others counted.
+    counted = documents.select(F.floor(F.spark_partition_id() / 64).cast("int").alias("part"), text).mapInArrow(count, schema)
+    partial = counted.repartition("part", "slice").mapInArrow(add, schema)
+    whole = partial.withColumn("part", F.lit(0)).repartition("slice").mapInArrow(add, schema)
+    result = np.zeros((_SLICES, _SLICE_CELLS), np.uint16)
+    for row in whole.collect():  # one row for each slice
+        result[row["slice"], np.frombuffer(row["cells"], np.uint16)] = np.frombuffer(row["counts"], np.uint16)
+    return result.reshape(-1)
+
+
+def signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, signature): two sets with a similarity of ``percent`` or more share at least one signature.
 
-    Signatures count at the size level of the larger set, so sets near the end of a level get those of the next too.
-    Parts without elements only count for sets with several of them, where the rule needs them.
+    Similar sets share at least ``percent`` of either set, so the first shingle that they share cannot come after the
+    others of a set: it is among the first ``100 - percent`` % and one more.
     """
     sizes = np.diff(offsets)
-    starts, parts = _levels(percent)
-    level = np.searchsorted(starts, np.maximum(sizes, 1), "right") - 1
-    result = []
-    for up in (0, 1):
-        chosen = (sizes > 0) & ((up == 0) | (100 * sizes >= percent * starts[level + 1]))
-        row = np.repeat(np.arange(len(sizes)), np.where(chosen, sizes, 0))
-        mine = hashes[np.repeat(chosen, sizes)]
-        if not len(mine):
-            continue
-        n_parts = parts[level + up].astype(np.uint64)
-        part = ((mine >> np.uint64(32)) * n_parts[row]) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(part) != 0)]))
-        tag = ((level[row[first]] + up).astype(np.uint64) << np.uint64(40)) + part[first]
-        with np.errstate(over="ignore"):
-            content = np.add.reduceat(mix(mine ^ np.uint64(0x5851F42D4C957F2D)), first)
-            result.append((row[first], mix(content + mix(tag))))
-        filled = np.bincount(row[first], minlength=len(sizes))
-        for sparse in np.flatnonzero(chosen & (n_parts.astype(np.int64) - filled >= 2)):
-            empty = np.setdiff1d(np.arange(int(n_parts[sparse]), dtype=np.uint64), part[first][row[first] == sparse])
-            tags = (np.uint64(level[sparse] + up) << np.uint64(40)) + empty
-            result.append((np.full(len(empty), sparse), mix(mix(tags))))
-    if not result:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return tuple(np.concatenate(x) for x in zip(*result, strict=True))
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort((row << 16) + frequencies[_cells(hashes)], kind="stable")  # of equal counts, the smaller hash first
+    needed = sizes - (percent * sizes + 99) // 100 + 1
+    early = np.arange(len(hashes)) - offsets[row] < needed[row]
+    return row[early], hashes[order][early]
 
 
 def describe(documents: DataFrame, key: str, text: str, size: int) -> DataFrame:
@@ -128,6 +150,7 @@ def shared_signatures(documents: DataFrame, key: str, text: str, size: int, perc
     """
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["bucket", "a", "b", "signs", "nodes"]
+    frequencies = documents.sparkSession.sparkContext.broadcast(shingle_frequencies(documents, text, size))
 
     def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         a, b, signs, nodes = _by_signature(*map(np.concatenate, zip(*held, strict=True)))
@@ -141,7 +164,7 @@ def shared_signatures(documents: DataFrame, key: str, text: str, size: int, perc
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for first, hashes, offsets in shingle_sets(batch.column(1), size):
-                rows, found = signatures(hashes, offsets, percent)
+                rows, found = signatures(hashes, offsets, percent, frequencies.value)
                 held.append((found, keys[first + rows]))
                 count += len(rows)
                 if count > SIGNATURES_AT_ONCE:
