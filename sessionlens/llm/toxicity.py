@@ -150,9 +150,10 @@ def training_words(
 ) -> tuple[dict[str, int], dict[str, int]]:
     """Toxic and clean words from labelled texts, each with the number of texts that hold it.
 
-    At most about ``max_documents`` labelled rows are used, chosen by a hash.  A word is toxic if it occurs only in toxic
-    texts, and in so many that chance does not explain it; clean words are those of clean texts, the
-    commonest half of ``max_clean_words`` and as many others.
+    At most about ``max_documents`` labelled rows are used, chosen by a hash.  A word is toxic if most texts that hold it are, and
+    more than chance explains at the overall share of toxic texts; it counts with its toxic texts.  Words that are mostly in toxic texts
+    but too rare to tell belong to neither side.  All others count as clean, with their clean texts: the commonest half
+    of ``max_clean_words`` and as many others.
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"))
     n, n_toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -168,10 +169,18 @@ def training_words(
         .persist()
     )
     try:
+        base = n_toxic / n
         common = counts.where("n > 1").count()
-        least = int(np.ceil(np.log(max(common, 2) * 10) / -np.log(n_toxic / n)))
-        toxic = counts.where((F.col("toxic") == F.col("n")) & (F.col("n") >= max(least, 2))).orderBy(F.desc("n"), "word").limit(2000)
-        clean = counts.where("toxic < n")
+        harmless = F.col("n") - F.col("toxic")
+        # Chernoff's bound: exp(-evidence) is at least the chance of so many toxic texts at the overall share.
+        evidence = F.col("toxic") * F.log(F.col("toxic") / (F.col("n") * base)) + F.when(
+            harmless > 0, harmless * F.log(harmless / (F.col("n") * (1 - base)))
+        ).otherwise(0.0)
+        share = (F.col("toxic") + base) / (F.col("n") + 1)
+        mostly_toxic = share > max(base, 0.5)
+        proven = (F.col("n") > 1) & (evidence >= float(np.log(max(common, 2) * 10)))
+        toxic = counts.where(mostly_toxic & proven).select("word", F.col("toxic").alias("n")).orderBy(F.desc("n"), "word").limit(2000)
+        clean = counts.where(~mostly_toxic & (harmless > 0)).select("word", harmless.alias("n"))
         half = max_clean_words // 2
         commonest = clean.orderBy(F.desc("n"), "word").limit(half)
         others = clean.orderBy(F.xxhash64("word"), "word").limit(half)
