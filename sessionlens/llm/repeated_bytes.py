@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.hashing import TextBlock, byte_window_hashes, mix
-from sessionlens.llm.repeats import Items, Method, Segments, repeated_ranges
+from sessionlens.llm.repeats import Items, Method, Segments, after_first, repeated_ranges
 
 _ANCHOR = 28
 
@@ -121,7 +121,7 @@ def _method(window: int) -> Method:
         # Equal segments: all but the earliest are repeats as a whole.
         order = np.lexsort((segments.starts, segments.keys, segments.contents))
         first = np.append(True, np.diff(segments.contents[order]) != 0)
-        copies, mine = order[~first], order[first]
+        copies, mine = order[after_first(segments.contents[order], segments.keys[order], segments.starts[order])], order[first]
         ends = segments.starts + segments.counts + window - 1
         text = np.frombuffer(b"".join([segments.payloads[i] for i in mine]), np.uint8)
         sizes = segments.counts[mine] + window - 1
@@ -135,7 +135,7 @@ def _method(window: int) -> Method:
         several = _tied(group)
         group, keys, starts = group[several], segments.keys[mine][owner[several]], (segments.starts[mine][owner] + inside)[several]
         order = np.lexsort((starts, keys, group))
-        later = order[~np.append(True, np.diff(group[order]) != 0)[: len(order)]]
+        later = order[after_first(group[order], keys[order], starts[order])]
         return (
             np.concatenate([segments.keys[copies], keys[later]]),
             np.concatenate([segments.starts[copies], starts[later]]),

@@ -83,6 +83,15 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return result
 
 
+def after_first(groups: np.ndarray, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For rows sorted by group, key and start: whether a row's key or start is larger than that of its group's first.
+
+    A text delivered twice has rows with one key and start; none of them is later.
+    """
+    leader = np.maximum.accumulate(np.where(changes(groups), np.arange(len(groups)), 0)) if len(groups) else np.zeros(0, np.int64)
+    return (keys != keys[leader]) | (starts != starts[leader])
+
+
 def packed_by(buckets: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[pa.Array]]:
     """The distinct buckets, and for each column the bytes of its values in every bucket."""
     order = np.argsort(buckets, kind="stable")
@@ -173,9 +182,10 @@ def repeated_ranges(documents: DataFrame, key: str, text: str, method: Method) -
     def flush(held: list[Segments]) -> Iterator[pa.RecordBatch]:
         segments = Segments.concat(held)
         order = np.lexsort((segments.starts, segments.keys, segments.contents))
-        first = changes(segments.contents[order])
-        leader = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-        settled = ~first if method.within else segments.keys[order] > segments.keys[leader]
+        if len(order):
+            order = order[changes(segments.contents[order], segments.keys[order], segments.starts[order])]
+        contents, keys, starts = segments.contents[order], segments.keys[order], segments.starts[order]
+        settled = after_first(contents, keys, starts if method.within else np.zeros_like(starts))
         copies, rest = order[settled], order[~settled]
         ends = segments.starts + segments.counts + method.window - 1
         done = _ranges(segments.keys[copies], segments.starts[copies], ends[copies])

@@ -73,6 +73,14 @@ def test_repeated_bytes(documents):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeated_bytes(documents).collect()} == expected
 
 
+def test_rows_delivered_twice_keep_their_bytes(documents):
+    once = {r.doc_id: r for r in without_repeated_bytes(documents).collect()}
+    for twice in (documents.union(documents), documents.union(documents).coalesce(1)):
+        found = without_repeated_bytes(twice).collect()
+        assert len(found) == 2 * len(once)
+        assert all(row == once[row.doc_id] for row in found)
+
+
 def test_no_documents(documents):
     nothing = documents.limit(0)
     assert similar_groups(nothing).count() == without_repeated_passages(nothing).count() == without_repeated_bytes(nothing).count() == 0
