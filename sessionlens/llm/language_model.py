@@ -1,10 +1,11 @@
-"""Perplexity from an interpolated Kneser-Ney bigram model that grows with the corpus.
+"""Perplexity from an interpolated Kneser-Ney trigram model that grows with the corpus.
 
-Spark counts the word pairs.  The model is stored as sorted arrays of 64-bit hashes beside their
+Spark counts the runs of three tokens.  The model is stored as sorted arrays of 64-bit hashes beside their
 values, cut into shards, and every worker memory-maps them: only the pages it looks at are read.
 
-With modified Kneser-Ney discounts, P(w|v) = (c(vw) - D(c)) / c(v) + g(v) * P(w).  P(w) follows the number of different
-words before w instead of its count.  Pairs seen once are discounted whole, so they need not be stored.
+With modified Kneser-Ney discounts, P(w|uv) = (c(uvw) - D(c)) / c(uv) + g(uv) * P(w|v), and P(w|v) and P(w) likewise, but
+from the number of different words before vw and before w instead of their counts.  Nothing comes before the start of a
+text, so pairs there keep their counts.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from sessionlens.llm.hashing import TextBlock, mix, text_blocks, words_of
 from sessionlens.staging import new_folder, stage
 
 START, END = np.uint64(1), np.uint64(2)
-_PAIRS_AT_ONCE = 3_000_000
+_RUNS_AT_ONCE = 3_000_000
 _SHARD_ENTRIES = 2_000_000
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -47,65 +48,81 @@ def pair_hashes(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         return mix(before * _PAIR + tokens)
 
 
-def _distinct(before: np.ndarray, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hashes = pair_hashes(before, tokens)
+def places_before(offsets: np.ndarray) -> np.ndarray:
+    """The place of the token before each; before a text's first token, the place after all tokens."""
+    places = np.arange(offsets[-1]) - 1
+    places[offsets[:-1]] = offsets[-1]
+    return places
+
+
+def _pairs_and_start(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The hash of each token's pair, then that of the pair before a text's first token."""
+    return pair_hashes(np.append(before, START), np.append(tokens, START))
+
+
+def _distinct(columns: list[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct runs (hash of the first two tokens, second, third) and their counts."""
+    hashes = pair_hashes(columns[0], columns[2])
     order = np.argsort(hashes)
     first = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0])) if len(order) else order
-    return before[order[first]], tokens[order[first]], np.add.reduceat(counts[order], first) if len(order) else counts
+    return *(c[order[first]] for c in columns), np.add.reduceat(counts[order], first) if len(order) else counts
 
 
-def count_pairs(documents: DataFrame, text: str, buckets: int) -> DataFrame:
-    """Distinct pairs of neighbouring tokens as rows of ``bucket`` and packed arrays; each task adds up its own first.
+def count_runs(documents: DataFrame, text: str, buckets: int) -> DataFrame:
+    """Distinct runs of three tokens as rows of ``bucket`` and packed arrays; each task adds up its own first.
 
-    The bucket follows the second token, and the first one within eight parts, which splits very common words.
+    The bucket follows the last token, and the one before within eight parts, which splits very common words.
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            parts = [np.concatenate(x) if x else np.zeros(0, np.uint64) for x in (list(zip(*held, strict=True)) or [[], []])]
-            before, tokens, counts = _distinct(*parts, np.ones(len(parts[0]), np.uint32))
+            parts = [np.concatenate(x) for x in zip(*held, strict=True)] if held else [np.zeros(0, np.uint64)] * 3
+            context, before, tokens, counts = _distinct(parts, np.ones(len(parts[0]), np.uint32))
             bucket = ((tokens >> np.uint64(20)) % np.uint64(buckets // 8)) * np.uint64(8) + (before >> np.uint64(40)) % np.uint64(8)
-            order = np.lexsort((tokens, bucket))
-            bucket, columns = bucket[order], [x[order] for x in (before, tokens, counts.astype(np.uint32))]
+            order = np.lexsort((before, tokens, bucket))
+            bucket, columns = bucket[order], [x[order] for x in (context, before, tokens, counts.astype(np.uint32))]
             starts = np.flatnonzero(np.concatenate([[True], np.diff(bucket) != 0])) if len(bucket) else order
             ends = np.append(starts[1:], len(bucket))
             packed = [pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=False)], pa.binary()) for x in columns]
-            return pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int64)), *packed], names=["bucket", "before", "token", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(bucket[starts].astype(np.int64)), *packed], names=["bucket", "context", "before", "token", "n"])
 
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                tokens, before, _ = tokens_of(block)
-                held.append((before, tokens))
+                tokens, before, offsets = tokens_of(block)
+                held.append((_pairs_and_start(before, tokens)[places_before(offsets)], before, tokens))
                 size += len(tokens)
-                if size > _PAIRS_AT_ONCE:
+                if size > _RUNS_AT_ONCE:
                     yield flush()
                     held, size = [], 0
         yield flush()
 
-    return documents.select(F.col(text)).mapInArrow(compute, "bucket long, before binary, token binary, n binary")
+    return documents.select(F.col(text)).mapInArrow(compute, "bucket long, context binary, before binary, token binary, n binary")
 
 
 def _add_up(group: pa.Table) -> pa.Table:
-    """A row (before 0) for each second token with its count and number of pairs; one for each pair seen twice or more.
+    """Rows of ``size`` 1, 2 and 3 for the tokens, pairs and runs of three, with the ``hash`` of each and of its ``context``.
 
-    Rows with before -1 say how many pairs were seen so often, up to 4 times.
+    ``value`` is what the model discounts, and ``n`` the count of a token.
     """
-    before, tokens, counts = (
-        np.frombuffer(b"".join(group.column(name).to_pylist()), kind) for name, kind in (("before", np.uint64), ("token", np.uint64), ("n", np.uint32))
+    context, before, tokens, counts = (
+        np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
+        for name, kind in (("context", np.uint64), ("before", np.uint64), ("token", np.uint64), ("n", np.uint32))
     )
-    before, tokens, counts = _distinct(before, tokens, counts.astype(np.int64))
-    words, at = np.unique(tokens, return_inverse=True)
-    often = counts > 1
-    kinds = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+    context, before, tokens, counts = _distinct([context, before, tokens], counts.astype(np.int64))
+    pairs, first, at = np.unique(pair_hashes(before, tokens), return_index=True, return_inverse=True)
+    pair_values = np.bincount(at, np.where(before == START, counts, 1), len(pairs))
+    words, word_at = np.unique(tokens, return_inverse=True)
+    types = np.bincount(word_at[first], minlength=len(words))
     columns = [
-        (np.zeros(len(words), np.int64), before[often].view(np.int64), np.full(4, -1)),
-        (words.view(np.int64), tokens[often].view(np.int64), np.arange(1, 5)),
-        (np.bincount(at, counts, len(words)).astype(np.int64), counts[often], kinds),
-        (np.bincount(at, minlength=len(words)), np.zeros(often.sum(), np.int64), np.zeros(4, np.int64)),
+        (np.full(len(words), 1), np.full(len(pairs), 2), np.full(len(counts), 3)),
+        (np.zeros(len(words), np.int64), before[first].view(np.int64), context.view(np.int64)),
+        (words.view(np.int64), pairs.view(np.int64), pair_hashes(context, tokens).view(np.int64)),
+        (types, pair_values, counts),
+        (np.bincount(word_at, counts, len(words)), np.zeros(len(pairs)), np.zeros(len(counts))),
     ]
-    return pa.table([np.concatenate(c).astype(np.int64) for c in columns], names=["before", "token", "n", "types"])
+    return pa.table([np.concatenate([x.astype(np.int64) for x in c]) for c in columns], names=["size", "context", "hash", "value", "n"])
 
 
 def _discounts(kinds: dict[int, int]) -> list[float]:
@@ -151,16 +168,18 @@ class Model:
     folder: str
     word_shards: int
     pair_shards: int
+    run_shards: int
     train_tokens: int
     vocabulary: int
     unknown: float
 
-    def open(self) -> tuple[list[np.ndarray | None], list[np.ndarray | None]]:
+    def open(self) -> list[list[np.ndarray | None]]:
         def shard(name: str) -> np.ndarray | None:
             path = f"{self.folder}/{name}.npy"
             return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
-        return [shard(f"words-{i}") for i in range(self.word_shards)], [shard(f"pairs-{i}") for i in range(self.pair_shards)]
+        shards = {"words": self.word_shards, "pairs": self.pair_shards, "runs": self.run_shards}
+        return [[shard(f"{name}-{i}") for i in range(n)] for name, n in shards.items()]
 
 
 def _look_up(shards: list[np.ndarray | None], hashes: np.ndarray, defaults: list[float]) -> list[np.ndarray]:
@@ -184,50 +203,38 @@ def train(documents: DataFrame, text: str = "text") -> Model:
     spark = documents.sparkSession
     buckets = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = stage(
-        count_pairs(documents, text, buckets).groupBy("bucket").applyInArrow(_add_up, "before long, token long, n long, types long"),
-        "token-pairs",
-    )
-    words = stage(counted.where("before = 0").groupBy("token").agg(F.sum("n").alias("n"), F.sum("types").alias("types")), "token-counts")
-    totals = words.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("types"), F.lit(0)),
-        *[F.count(F.when(F.col("types") == k, 1)) for k in range(1, 5)],
-    ).first()
-    n, vocabulary, types, *kinds = totals
-    pairs = counted.where("types = 0 and before not in (0, -1)")
-    kinds_of_pairs = {r[0]: r[1] for r in counted.where("before = -1").groupBy("token").agg(F.sum("n")).collect()}
-    lower, upper = _discounts(dict(enumerate(kinds, 1))), _discounts(kinds_of_pairs)
-    documents_counted = words.where(F.col("token") == int(END)).agg(F.sum("n")).first()[0] or 0
-
-    def discount(column: str, values: list[float]):
-        return F.when(F.col(column) == 1, values[0]).when(F.col(column) == 2, values[1]).otherwise(values[2])
-
-    spare = words.agg(F.sum(discount("types", lower))).first()[0] or 0.0
-    unknown = spare / max(types, 1) / (vocabulary + 1) if types else 1.0
-    kept = pairs.select("before", "token", (F.col("n") - discount("n", upper)).alias("kept"))
-    contexts = words.select("token", "n").where(F.col("token") != int(END)).unionByName(
-        spark.range(1).select(F.lit(int(START)).cast("long").alias("token"), F.lit(documents_counted).cast("long").alias("n"))
+        count_runs(documents, text, buckets).groupBy("bucket").applyInArrow(_add_up, "size long, context long, hash long, value long, n long"),
+        "token-runs",
     )
+    words = stage(counted.where("size = 1").groupBy("hash").agg(F.sum("n").alias("n"), F.sum("value").alias("value")), "token-counts")
+    n, vocabulary, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum("value"), F.lit(0))).first()
+
+    def discounted(rows: DataFrame) -> DataFrame:
+        """``rows`` with ``spare``, what is taken off their values, and ``kept``, what is left."""
+        one, two, more = _discounts({r["value"]: r["count"] for r in rows.where("value <= 4").groupBy("value").count().collect()})
+        spare = F.when(F.col("value") == 1, one).when(F.col("value") == 2, two).otherwise(more)
+        return rows.withColumn("spare", spare).withColumn("kept", F.col("value") - F.col("spare"))
+
+    def contexts(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(F.col("context").alias("hash")).agg(F.sum("value").alias("total"), F.sum("spare").alias("spare"))
+        return sums.select("hash", "total", (F.col("spare") / F.col("total")).alias("backoff"))
+
+    words, pairs, runs = discounted(words), discounted(counted.where("size = 2")), discounted(counted.where("size = 3"))
+    spare = words.agg(F.sum("spare")).first()[0] or 0.0
+    unknown = spare / types / (vocabulary + 1) if types else 1.0
     folder = new_folder(spark, "language-model")
-    after = kept.groupBy(F.col("before").alias("token")).agg(F.sum("kept").alias("kept"))
-    entries = contexts.withColumnRenamed("n", "context").join(after, "token", "left").join(words, "token", "full").select(
-        F.col("token").alias("hash"),
-        F.coalesce("n", F.lit(0)).alias("n"),
-        F.coalesce((F.col("types") - discount("types", lower)) / types + unknown, F.lit(unknown)).alias("probability"),
-        F.coalesce(1 - F.coalesce("kept", F.lit(0.0)) / F.col("context"), F.lit(1.0)).alias("backoff"),
+    total, backoff = F.coalesce("total", F.lit(1)).alias("total"), F.coalesce("backoff", F.lit(1.0)).alias("backoff")
+    word_entries = words.select("hash", "n", "kept").join(contexts(pairs), "hash", "full").select(
+        "hash", F.coalesce("n", F.lit(0)).alias("n"), (F.coalesce("kept", F.lit(0.0)) / max(types, 1) + unknown).alias("probability"), total, backoff
     )
-    word_shards = _store(entries, ["n", "probability", "backoff"], vocabulary + 1, folder, "words")
-
-    @F.pandas_udf("long")
-    def hashed(before, token):
-        import pandas as pd
-
-        return pd.Series(pair_hashes(before.to_numpy().view(np.uint64), token.to_numpy().view(np.uint64)).view(np.int64))
-
-    shares = kept.join(contexts.withColumnRenamed("token", "before"), "before").select(
-        hashed("before", "token").alias("hash"), (F.col("kept") / F.col("n")).alias("share")
+    pair_entries = pairs.select("hash", "kept").join(contexts(runs), "hash", "full").select("hash", F.coalesce("kept", F.lit(0.0)).alias("kept"), total, backoff)
+    return Model(
+        _local(folder),
+        _store(word_entries, ["n", "probability", "total", "backoff"], vocabulary + 1, folder, "words"),
+        _store(pair_entries, ["kept", "total", "backoff"], pairs.count() + 1, folder, "pairs"),
+        _store(runs.select("hash", "kept"), ["kept"], runs.count(), folder, "runs"),
+        n, vocabulary, unknown,
     )
-    pair_shards = _store(shares, ["share"], pairs.count(), folder, "pairs")
-    return Model(_local(folder), word_shards, pair_shards, n, vocabulary, unknown)
 
 
 def with_scores(documents: DataFrame, model: Model, columns: list[str], text: str = "text") -> DataFrame:
@@ -241,17 +248,19 @@ def with_scores(documents: DataFrame, model: Model, columns: list[str], text: st
         schema = schema.add(name, kind)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = model.open()
-        total = np.log10(model.train_tokens + 0.1 * (model.vocabulary + 1))
+        words, pairs, runs = model.open()
+        all_tokens = np.log10(model.train_tokens + 0.1 * (model.vocabulary + 1))
         for batch in batches:
             results = [np.zeros((4, 0))]
             for block in text_blocks(batch.column(len(columns))):
                 tokens, before, offsets = tokens_of(block)
-                n, probability, backoff = _look_up(words, np.concatenate([tokens, [START]]), [0.0, model.unknown, 1.0])
-                shifted = np.concatenate([backoff[-1:], backoff[:-2]])
-                shifted[offsets[:-1]] = backoff[-1]
-                (share,) = _look_up(pairs, pair_hashes(before, tokens), [0.0])
-                values = np.stack([np.ones(len(tokens)), n[:-1] > 0, np.log10(n[:-1] + 0.1) - total, np.log10(share + shifted * probability[:-1])])
+                place, hashes = places_before(offsets), _pairs_and_start(before, tokens)
+                n, single, total, backoff = _look_up(words, np.append(tokens, START), [0.0, model.unknown, 1.0, 1.0])
+                kept, pair_total, pair_backoff = _look_up(pairs, hashes, [0.0, 1.0, 1.0])
+                (run_kept,) = _look_up(runs, pair_hashes(hashes[place], tokens), [0.0])
+                after_one = kept[:-1] / total[place] + backoff[place] * single[:-1]
+                after_two = run_kept / pair_total[place] + pair_backoff[place] * after_one
+                values = np.stack([np.ones(len(tokens)), n[:-1] > 0, np.log10(n[:-1] + 0.1) - all_tokens, np.log10(after_two)])
                 results.append(np.add.reduceat(values, offsets[:-1], axis=1))
             n_tokens, n_known, base, score = np.concatenate(results, axis=1)
             arrays = [pa.array(n_tokens.astype(np.int64)), pa.array(n_known.astype(np.int64)), pa.array(base), pa.array(score)]

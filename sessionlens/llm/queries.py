@@ -95,7 +95,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Log probability of each document under a bigram model of nine tenths of them, and under word counts alone."""
+    """Log probability of each document under a trigram model of nine tenths of them, and under word counts alone."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     model = language_model.train(documents.where(F.coalesce(_part(10) != 0, F.lit(True))))
     return language_model.with_scores(documents, model, ["doc_id"]).select(
