@@ -96,11 +96,15 @@ def learn_ratios(documents: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def find_spans(text: str, ratios: np.ndarray, threshold: float) -> list[tuple[int, int, int]]:
-    """(start, kind's number, end) of the fixed patterns' matches and of random strings that overlap none."""
+    """(start, kind's number, end) of the fixed patterns' matches and of random strings that these don't cover whole."""
     found, strings = pattern_spans(text)
     spans = [(start, kind, end) for start, kind, end, _ in found]
     for string in strings:
-        if not any(start < string.end() and string.start() < end for start, _, end, _ in found):
+        covered = string.start()
+        for start, _, end, _ in found:
+            if start <= covered:
+                covered = max(covered, end)
+        if covered < string.end():
             if ratios[_value_pairs(string[0])].sum() >= threshold:
                 spans.append((string.start(), 3, string.end()))
     return sorted(spans)
