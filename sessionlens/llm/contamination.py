@@ -25,7 +25,9 @@ def _words(text: Column) -> Column:
 
 
 def _fold(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """A-Z as a-z; other letters stay, as their small forms can depend on what follows."""
+    only_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _small(table: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def benchmark_runs(items: DataFrame, key: str, text: str, length: int) -> DataFr
         "item",
         F.size("words").alias("size"),
         _fold(F.array_join("words", " ")).alias("phrase"),
-        F.transform("words", lambda word: F.lower(word)).alias("terms"),
+        F.transform("words", _fold).alias("terms"),
     )
 
 
@@ -71,7 +73,7 @@ def find_contamination(
     runs = stage(benchmark_runs(items, item_key, item_text, length), "benchmark-runs")
     terms = _small(runs.select(F.explode("terms").alias("term")).distinct())
     corpus = documents.select(F.col(key).alias("document"), F.col(text).alias("text"))
-    positions = corpus.where("document is not null").select("document", F.posexplode(_words(F.lower("text"))).alias("position", "term"))
+    positions = corpus.where("document is not null").select("document", F.posexplode(_words(_fold(F.col("text")))).alias("position", "term"))
     postings = stage(positions.join(terms, "term"), "postings")
     leads = stage(rarest_terms(runs, postings), "rare-terms")
 
