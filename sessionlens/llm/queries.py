@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import contamination, language_model, packing, quality_discriminant, quality_rules, repeated_bytes, repeated_passages, secret_scan, similar_documents, toxicity
+from sessionlens.llm import contamination, language_model, nearest_vectors, packing, quality_discriminant, quality_rules, repeated_bytes, repeated_passages, secret_scan, similar_documents, token_alignment, toxicity
 from sessionlens.staging import stage
 from sessionlens.tables import read_table
 
@@ -141,3 +141,17 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "n_near_items",
     )
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product with each twentieth one."""
+    return nearest_vectors.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers from the folder TOKENIZER_DIR meet in each document, and how common these meetings are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align(read_table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    digests = F.transform("groups", lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    blocks = stage(aligned.withColumn("groups_sha256", digests).drop("groups"), "aligned-tokens")
+    return token_alignment.with_link_counts(blocks).select("doc_id", *token_alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
