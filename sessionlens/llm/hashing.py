@@ -100,12 +100,12 @@ def _prefix_sums(data: np.ndarray, fold_case: bool) -> np.ndarray:
     return sums
 
 
-def words_of(block: TextBlock, fold_case: bool) -> Words:
-    """Maximal runs of bytes other than ASCII white space, never across two texts.
+def words_of(block: TextBlock, fold_case: bool, between: np.ndarray = WHITE_SPACE) -> Words:
+    """Maximal runs of bytes other than those marked in ``between``, ASCII white space by default, never across two texts.
 
     With ``fold_case``, A-Z and a-z hash alike; other letters stay as they are.
     """
-    space = WHITE_SPACE[block.bytes]
+    space = between[block.bytes]
     inside = np.zeros(len(space) + 2, bool)
     inside[1:-1] = ~space
     edge = inside[1:] != inside[:-1]

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionlens.llm import contamination, language_model, nearest_vectors, packing, quality_discriminant, quality_rules, repeated_bytes, repeated_passages, secret_scan, similar_documents, token_alignment, toxicity
+from sessionlens.llm import collocations, contamination, language_model, nearest_vectors, packing, quality_discriminant, quality_rules, repeated_bytes, repeated_passages, secret_scan, similar_documents, token_alignment, toxicity
 from sessionlens.staging import stage
 from sessionlens.tables import read_table
 
@@ -155,3 +155,8 @@ def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     digests = F.transform("groups", lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
     blocks = stage(aligned.withColumn("groups_sha256", digests).drop("groups"), "aligned-tokens")
     return token_alignment.with_link_counts(blocks).select("doc_id", *token_alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def leading_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together most."""
+    return collocations.collocations(read_table(spark, root, "documents"))
