@@ -24,7 +24,7 @@ from sessionlens.llm.repeats import changes, packed_by
 from sessionlens.staging import discard, stage
 
 LONGEST = 4
-_WORDS_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE = 1_000_000
 _CUTS, _BETWEEN = np.zeros(256, bool), np.zeros(256, bool)
 _CUTS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BETWEEN[[0x20, 0x09]] = True
@@ -38,7 +38,7 @@ def _planes(numbers: np.ndarray) -> bytes:
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def _strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> bytes:
@@ -91,7 +91,10 @@ def read_words(documents: DataFrame, text: str, language: str) -> DataFrame:
 def _pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where pairs of words stand, the distinct pairs, and which of these each one is."""
     at = np.flatnonzero((tokens[:-1] > 0) & (tokens[1:] > 0))
-    distinct, which = np.unique((tokens[at] << 32) + tokens[at + 1], return_inverse=True)
+    keys = tokens[at].astype(np.int64)
+    keys <<= 32
+    keys += tokens[at + 1]
+    distinct, which = np.unique(keys, return_inverse=True)
     return at, distinct, which
 
 
@@ -150,12 +153,12 @@ def count_common_runs(blocks: DataFrame, least: int) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 tokens, labels = _from_planes(row["tokens"]), np.frombuffer(row["labels"], np.uint64)
                 at, pairs, which = _pairs(tokens)
                 common = answers_in_order(_hashes(labels, pairs), row["answers"], row["buckets"], bool)
                 kept = np.flatnonzero(common[: len(labels)])
-                ends = np.cumsum(_from_planes(row["sizes"]))
+                ends = np.cumsum(_from_planes(row["sizes"]), dtype=np.int64)
                 words = [row["words"][a:b].decode() for a, b in zip(np.append(0, ends)[kept], ends[kept], strict=True)]
                 languages = np.array(row["languages"], object)[_from_planes(row["language_of"])[kept]]
                 bucket = (labels[kept] >> np.uint64(33)).astype(np.int64) % ranges
@@ -169,7 +172,7 @@ def count_common_runs(blocks: DataFrame, least: int) -> DataFrame:
                 follows[at] = common[len(labels) :][which]
                 starts = np.flatnonzero(follows)
                 reach = np.logical_and.accumulate([follows[starts + i] for i in range(LONGEST - 1)])
-                tokens = np.append(tokens, np.zeros(LONGEST, np.int64))
+                tokens = np.append(tokens, np.zeros(LONGEST, np.uint32)).astype(np.int64)
                 runs = np.stack([tokens[starts], *(np.where(reach[i], tokens[starts + i + 1], 0) for i in range(LONGEST - 1))], axis=1)
                 shared, arcs, weights = build_automaton(runs, np.ones(len(runs), np.int64))
                 runs = np.append(np.uint64(0), labels)[runs_of(shared, arcs)]

@@ -37,7 +37,7 @@ def ask(
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, *values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for block, *values in ([c[i].as_py() for c in batch.columns] for i in range(len(batch))):
                 hashes, arrays = questions(*values)
                 numbers, packed = packed_by(_buckets(hashes, count), [a.view(np.uint8).reshape(len(a), -1) for a in arrays])
                 yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(np.full(len(numbers), block)), *packed], names=["bucket", "block", *kinds])
