@@ -9,7 +9,7 @@ answers come back to the block, so no task needs the counts of all pairs.
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,9 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionlens.llm.exchange import answers_in_order, ask
 from sessionlens.llm.hashing import mix, text_blocks
-from sessionlens.llm.repeats import changes, packed_by
+from sessionlens.llm.repeats import changes
 
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+"""What byte-level tokenizers split texts into before they merge bytes."""
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -53,20 +56,24 @@ def _shown_as() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def byte_level(path: str):
-    """(encode, vocabulary) of a byte-level tokenizer's JSON file; texts get a space in front."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
-    from tokenizers import Tokenizer
+    """(encode, vocabulary) of a byte-level tokenizer's JSON file; texts get a space in front.
 
-    tokenizer, shown_as = Tokenizer.from_file(path), _shown_as()
-    tokenizer.encode_special_tokens = True
-    tokens = [b""] * tokenizer.get_vocab_size()
-    for token, i in tokenizer.get_vocab().items():
-        tokens[i] = bytes(shown_as[c] for c in token) if all(c in shown_as for c in token) else token.encode()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-
-    return encode, Vocabulary(tokens)
+    Its merges must be listed in the order of the tokens that they make.  Special tokens in texts are plain text.
+    """
+    from tiktoken import Encoding
+
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    shown_as, tokens, ranks = _shown_as(), [b""] * len(vocabulary), {}
+    for token, i in vocabulary.items():
+        if token.startswith("<|") and token.endswith("|>"):
+            tokens[i] = token.encode()
+        else:
+            ranks[bytes(shown_as[c] for c in token)] = i
+    for token, i in ranks.items():
+        tokens[i] = token
+    encode = Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return (lambda texts: [encode(" " + text) for text in texts]), Vocabulary(tokens)
 
 
 @lru_cache(maxsize=2)
@@ -212,32 +219,24 @@ def align(documents: DataFrame, byte_level_path: str, sentence_piece_path: str,
     return documents.select(F.col(key).cast("long"), text).mapInArrow(compute, schema)
 
 
-def _bucket_of(pairs: np.ndarray, buckets: int) -> np.ndarray:
-    """All pairs with one first token share a bucket."""
-    return (mix((pairs >> 32).astype(np.uint64)) >> np.uint64(33)).astype(np.int64) % buckets
+def _first_tokens(pairs: np.ndarray) -> np.ndarray:
+    """A hash of each pair's first token: all its pairs are counted in one place."""
+    return mix((pairs >> 32).astype(np.uint64))
 
 
-def pair_counts(blocks: DataFrame, buckets: int) -> DataFrame:
-    """For each block and bucket, how many texts of the corpus hold each of the block's pairs, doubled, and one more for the commonest of a first token."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, pairs, holders in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                pairs, holders = np.frombuffer(pairs, np.int64), np.frombuffer(holders, np.uint32)
-                numbers, packed = packed_by(_bucket_of(pairs, buckets), [pairs, holders])
-                yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(np.full(len(numbers), block)), *packed], names=["bucket", "block", "pairs", "holders"])
+def _questions(pairs: bytes, holders: bytes) -> tuple[np.ndarray, list[np.ndarray]]:
+    pairs = np.frombuffer(pairs, np.int64)
+    return _first_tokens(pairs), [pairs, np.frombuffer(holders, np.uint32)]
 
-    def answer(group: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(p, np.int64) for p in group.column("pairs").to_pylist()]
-        pairs, place = np.unique(np.concatenate(asked), return_inverse=True)
-        counts = np.bincount(place, np.frombuffer(b"".join(group.column("holders").to_pylist()), np.uint32)).astype(np.int64)
-        first = np.flatnonzero(changes(pairs >> 32))
-        highest = np.repeat(np.maximum.reduceat(counts, first), np.diff(np.append(first, len(pairs))))
-        answers = np.split((2 * counts + (counts == highest))[place], np.cumsum([len(p) for p in asked])[:-1])
-        return pa.table({"block": group.column("block"), "bucket": group.column("bucket"), "counts": pa.array([x.tobytes() for x in answers], pa.binary())})
 
-    asked = blocks.select("block", "pairs", "holders").mapInArrow(ask, "bucket long, block long, pairs binary, holders binary")
-    return asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, counts binary")
+def _count_pairs(sent: list[list[bytes]]) -> list[np.ndarray]:
+    """How many texts of the corpus hold each pair, doubled, and one more for the commonest pairs of a first token."""
+    asked = [np.frombuffer(p, np.int64) for p in sent[0]]
+    pairs, place = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(place, np.frombuffer(b"".join(sent[1]), np.uint32)).astype(np.int64)
+    first = np.flatnonzero(changes(pairs >> 32))
+    highest = np.repeat(np.maximum.reduceat(counts, first), np.diff(np.append(first, len(pairs))))
+    return np.split((2 * counts + (counts == highest))[place], np.cumsum([len(p) for p in asked])[:-1])
 
 
 def with_link_counts(blocks: DataFrame) -> DataFrame:
@@ -246,22 +245,17 @@ def with_link_counts(blocks: DataFrame) -> DataFrame:
     A link's count is how many texts hold its token pair linked.  ``n_best`` are the text's links whose count no other pair with
     the same first token exceeds, ``count_sum`` is the sum of their counts over all links.
     """
-    buckets = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lists = [(f.name, f.dataType.elementType.simpleString()) for f in blocks.schema if f.dataType.typeName() == "array"]
     schema = ", ".join(f"`{name}` {kind}" for name, kind in [*lists, ("n_best", "long"), ("count_sum", "long")])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                row = {name: batch.column(name)[i].as_py() for name in ("pairs", "text_pairs", "text_links", "text_bounds", "answers")}
-                pairs = np.frombuffer(row["pairs"], np.int64)
-                counts = np.zeros(len(pairs), np.int64)
-                answers = sorted(row["answers"] or [], key=lambda a: a["bucket"])
-                counts[np.argsort(_bucket_of(pairs, buckets), kind="stable")] = np.frombuffer(b"".join(a["counts"] for a in answers), np.int64)
+                row = {name: batch.column(name)[i].as_py() for name in ("pairs", "text_pairs", "text_links", "text_bounds", "answers", "buckets")}
+                counts = answers_in_order(_first_tokens(np.frombuffer(row["pairs"], np.int64)), row["answers"], row["buckets"], np.int64)
                 counts, links = counts[np.frombuffer(row["text_pairs"], np.uint32)], np.frombuffer(row["text_links"], np.int64)
                 sums = [np.concatenate([[0], np.cumsum(x)])[np.frombuffer(row["text_bounds"], np.int64)] for x in (links * (counts & 1), links * (counts >> 1))]
                 arrays = [batch.column(name)[i].values for name, _ in lists]
                 yield pa.RecordBatch.from_arrays([*arrays, *(pa.array(np.diff(x)) for x in sums)], names=[*(name for name, _ in lists), "n_best", "count_sum"])
 
-    answers = pair_counts(blocks, buckets).groupBy("block").agg(F.collect_list(F.struct("bucket", "counts")).alias("answers"))
-    return blocks.join(answers, "block", "left").mapInArrow(finish, schema)
+    return ask(blocks, ["pairs", "holders"], _questions, _count_pairs).mapInArrow(finish, schema)

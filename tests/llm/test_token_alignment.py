@@ -6,6 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from sessionlens.llm import token_alignment
 from tests.llm.corpora import SCHEMA, corpus
@@ -31,9 +32,12 @@ def test_counts_and_groups(spark):
     odd = ["<|endoftext|> and <s> </s>", "日本語 １２ é  x▁y", "\t\ttabs\n\n  many   spaces ", "zero\0byte", "Zk8vQ2mX9rT4bL7wYp3NdJ6h" * 40, "😀😀 façade", "<0x41>"]
     rows = [*corpus(), *((1000 + i, text, None, None, None) for i, text in enumerate(odd)), (None, "no key", 1.0, "", "")]
     documents = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    plain = Tokenizer.from_file(paths[0])
+    plain.encode_special_tokens = True
     sides = token_alignment.byte_level(paths[0]), token_alignment.sentence_piece(paths[1])
     expected, holders = {}, Counter()
     for key, text, *_ in rows:
+        assert sides[0][0]([text or ""]) == [plain.encode(f" {text or ''}", add_special_tokens=False).ids]
         tokens = []
         for encode, vocabulary in sides:
             (ids,) = encode([text or ""])
