@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens import tables
 from sessionlens.columns import COLLECTIONS_FEED, PREDICTIONS_FEED
-from sessionlens.operators import ingest, metrics, profiles, quality, reports
+from sessionlens.operators import audits, ingest, metrics, profiles, quality, reports, sessions
 from sessionlens.plans import incremental, steps
 from sessionlens.sinks import files
 from sessionlens.sources import raw
@@ -219,6 +219,30 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_score_quantiles(_predictions(spark, root))
 
 
+def session_metrics_drift(spark: SparkSession, root: str) -> DataFrame:
+    return audits.metrics_drift(*(tables.read_table(spark, root, t) for t in (tables.METRICS_PUBLISHED, tables.METRICS_RERUN)))
+
+
+def rescoring_worklist(spark: SparkSession, root: str) -> DataFrame:
+    return audits.rescoring_worklist(_events(spark, root), _predictions(spark, root))
+
+
+def metrics_join_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return audits.join_gaps(_events(spark, root), _predictions(spark, root))
+
+
+def profile_session_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.session_concurrency(_events(spark, root))
+
+
+def session_behaviour_rhythm(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.behaviour_rhythm(_events(spark, root))
+
+
+def session_score_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.score_baseline(_events(spark, root), _predictions(spark, root))
+
+
 # ---- raw feeds ------------------------------------------------------------------------------
 
 def scan_raw_jsonl(spark: SparkSession, root: str) -> DataFrame:

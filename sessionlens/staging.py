@@ -8,22 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sessionlens.storage import scratch_folder
+from sessionlens.storage import file_system, scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _file_system(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new shared folder name, removed together with its content when the session's JVM ends."""
     path = scratch_folder(spark, purpose)
-    file_system, hadoop_path = _file_system(spark, path)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
+    system, hadoop_path = file_system(spark, path)
+    system.mkdirs(hadoop_path)
+    system.deleteOnExit(hadoop_path)
     return path
 
 
@@ -47,5 +42,5 @@ def discard(staged: DataFrame) -> None:
     """Remove the files of a table that ``stage`` returned, once nothing reads it any more."""
     spark = staged.sparkSession
     for folder in {name.rsplit("/", 1)[0] for name in staged.inputFiles()}:
-        file_system, hadoop_path = _file_system(spark, folder)
-        file_system.delete(hadoop_path, True)
+        system, hadoop_path = file_system(spark, folder)
+        system.delete(hadoop_path, True)

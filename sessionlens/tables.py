@@ -8,6 +8,8 @@ BEHAVIOUR_EVENTS = "behaviour_events"
 SCORE_RECORDS = "score_records"
 COLLECTION_LINES = "collection_lines"
 PREDICTION_LINES = "prediction_lines"
+METRICS_PUBLISHED = "metrics_published"
+METRICS_RERUN = "metrics_rerun"
 
 
 def table_path(root: str, name: str) -> str:

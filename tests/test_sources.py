@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from sessionlens.__main__ import main
 from sessionlens.sources.raw import read_jsonl_folder
 
@@ -25,6 +27,27 @@ def test_jsonl_folder_keeps_lines_and_numbers(spark, tmp_path):
     assert len({r["line_id"] for r in rows}) == len(rows)
 
 
+def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path):
+    # Made-up text with every kind of line end, blank lines, and characters of several bytes.
+    ends = ["\n", "\r\n", "\r", "\n", "\r\n"]
+    texts = ["", "é", " a\tb ", "日本語", "xyz", "\x0b\u2028"]
+    lines = [texts[i * 7 % 6] for i in range(14)]
+    body = "".join(line + ends[i * 3 % 5] for i, line in enumerate(lines)) + "last"
+    expected = [*enumerate(re.split("\r\n|\r|\n", body), 1)]
+    (tmp_path / "feed.jsonl").write_bytes(body.encode())
+    names = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    before = [spark.conf.get(n) for n in names]
+    try:
+        for size in (3, 8):
+            for name in names:
+                spark.conf.set(name, f"{size}b")
+            found = read_jsonl_folder(spark, str(tmp_path / "feed.jsonl"))
+            assert sorted((r.line_no, r.line) for r in found.collect()) == expected
+    finally:
+        for name, value in zip(names, before, strict=True):
+            spark.conf.set(name, value)
+
+
 def test_command_line_flattens_a_folder(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
