@@ -158,6 +158,14 @@ def is_blank_line(line: Column | str) -> Column:
     return c.rlike(r"^\s*$")
 
 
+_BEFORE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
+def numbers_as_strings(line: Column | str) -> Column:
+    """A valid JSON text with quotes around every number, so that parsers keep how it was written (1.50, 1e-5)."""
+    return F.regexp_replace(line, _BEFORE_NUMBER, r'$1"$2"')
+
+
 # ---- variant helpers ------------------------------------------------------------------
 
 def vtype(v: Column) -> Column:

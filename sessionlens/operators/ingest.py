@@ -39,6 +39,7 @@ from sessionlens.functions.jsonl import (
     is_blank_line,
     is_vinteger,
     is_vstring,
+    numbers_as_strings,
     value_kind,
     verdict_udf,
 )
@@ -189,22 +190,33 @@ def _merge_collection_fields(meta: Column, btype: Column, entry: Column) -> Colu
     return F.map_concat(_without_keys(renamed, entry, "behaviour_type"), typed_btype, entry)
 
 
+def with_values(judged: DataFrame) -> DataFrame:
+    """Judged lines with ``v`` (see :func:`classify_lines`), for tables of them that were stored without it."""
+    return judged.withColumn("v", F.when(F.col("reason").isNull(), F.try_parse_json(F.col("line"))))
+
+
 def collection_rows(classified: DataFrame) -> DataFrame:
-    """Accepted collection lines as one row per entry with the merged ``fields`` map.
+    """Accepted collection lines as one row per entry with the merged ``fields`` and ``texts`` maps.
 
-    ``fields`` is MAP<STRING, VARIANT>, so each value keeps its JSON type; line columns stay
-    alongside so callers can trace rows to their line.
+    ``fields`` is MAP<STRING, VARIANT>, so each value keeps its JSON type, and ``texts`` has the same keys with every value as it was
+    written; line columns stay alongside so callers can trace rows to their line.
     """
     accepted = classified.where(F.col("reason").isNull())
     meta = as_object_map(F.variant_get(F.col("v"), "$.metadata", "variant"))
     mobile = as_object_map(F.variant_get(F.col("v"), "$.behaviour.mobile", "variant"))
-    per_type = accepted.select(*LINE_KEYS, meta.alias("meta"), F.explode(mobile).alias("btype", "entries"))
-    per_entry = per_type.select(
-        *LINE_KEYS, "meta", "btype", F.explode(as_array(F.col("entries"))).alias("entry_v")
+    docs = accepted.select(*LINE_KEYS, meta.alias("meta"), mobile.alias("mobile"), F.from_json("line", _COLLECTION_TEXT_SCHEMA).alias("doc"))
+    per_type = docs.select(
+        *LINE_KEYS, "meta", F.col("doc.metadata").alias("meta_text"), F.col("doc.behaviour.mobile").alias("mobile_text"), F.explode("mobile").alias("btype", "entries")
+    )
+    both = F.arrays_zip(as_array(F.col("entries")).alias("value"), F.col("mobile_text")[F.col("btype")].alias("text"))
+    per_entry = per_type.select(*LINE_KEYS, "meta", "meta_text", "btype", F.explode(both).alias("entry"))
+    entry = F.coalesce(as_object_map(F.col("entry")["value"]), _empty_map())
+    entry_text = F.coalesce(F.col("entry")["text"], F.create_map().cast("map<string,string>"))
+    return per_entry.select(
+        *LINE_KEYS,
+        _merge_collection_fields(F.col("meta"), F.col("btype").cast("variant"), entry).alias("fields"),
+        _merge_collection_fields(F.col("meta_text"), F.col("btype"), entry_text).alias("texts"),
     )
-    entry = F.coalesce(as_object_map(F.col("entry_v")), _empty_map())
-    fields = _merge_collection_fields(F.col("meta"), F.col("btype").cast("variant"), entry)
-    return per_entry.select(*LINE_KEYS, fields.alias("fields"))
 
 
 def collection_text_rows(classified: DataFrame) -> DataFrame:
@@ -231,12 +243,14 @@ def collection_text_rows(classified: DataFrame) -> DataFrame:
 
 
 def prediction_rows(classified: DataFrame) -> DataFrame:
-    """Accepted prediction lines as one row each with the merged ``fields`` map (variants)."""
+    """Accepted prediction lines as one row each with the merged ``fields`` and ``texts`` maps (see :func:`collection_rows`)."""
     accepted = classified.where(F.col("reason").isNull())
     meta = F.coalesce(as_object_map(F.variant_get(F.col("v"), "$.metadata", "variant")), _empty_map())
     pred = F.coalesce(as_object_map(F.variant_get(F.col("v"), "$.prediction", "variant")), _empty_map())
-    fields = F.map_concat(_without_keys(meta, pred), pred)
-    return accepted.select(*LINE_KEYS, fields.alias("fields"))
+    merged = accepted.select(*LINE_KEYS, "line", F.map_concat(_without_keys(meta, pred), pred).alias("fields"))
+    doc, empty = F.from_json("line", _PREDICTION_TEXT_SCHEMA), F.create_map().cast("map<string,string>")
+    parsed = merged.select(*LINE_KEYS, "fields", F.coalesce(doc["metadata"], empty).alias("meta"), F.coalesce(doc["prediction"], empty).alias("pred"))
+    return parsed.select(*LINE_KEYS, "fields", F.map_concat(_without_keys(F.col("meta"), F.col("pred")), F.col("pred")).alias("texts"))
 
 
 def prediction_text_rows(classified: DataFrame) -> DataFrame:
@@ -261,14 +275,24 @@ def _typed_text(value: Column, kind: str) -> Column:
 _SPARK_TYPE = {"string": "string", "text": "string", "double": "double", "bigint": "bigint", "boolean": "boolean"}
 
 
-def _field_discovery(rows: DataFrame, feed: str) -> DataFrame:
-    kinds = rows.select(F.explode("fields").alias("field", "value")).select(
-        "field", value_kind(F.col("value")).alias("kind")
+def written_whole(text: Column) -> Column:
+    """Whether a number was written without fraction or exponent; variants take 1.0 for 1."""
+    return text.rlike(r"^-?\d+$")
+
+
+def _field_discovery(rows: DataFrame, feed: str, names: list[str] | None = None) -> DataFrame:
+    """One row per field of ``rows``, or per field in ``names``; ``fits`` says whether all its whole numbers fit a bigint."""
+    keys = F.map_keys("fields")
+    kept = keys if names is None else F.filter(keys, lambda k: k.isin(names))
+    values = rows.select("fields", "texts", F.explode(kept).alias("field")).select(
+        "field", value_kind(F.col("fields")[F.col("field")]).alias("kind"), F.col("texts")[F.col("field")].alias("text")
     )
-    per_kind = kinds.groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n"))
+    kind = F.when((F.col("kind") == "bigint") & ~written_whole(F.col("text")), "double").otherwise(F.col("kind"))
+    fits = (F.col("kind") != "bigint") | F.col("text").try_cast("bigint").isNotNull()
+    per_kind = values.select("field", kind.alias("kind"), fits.alias("fits")).groupBy("field", "kind").agg(F.count(F.lit(1)).alias("n"), F.min("fits").alias("fits"))
     non_null = F.array_distinct(F.collect_list(F.when(F.col("kind") != "null", F.col("kind"))))
     summary = per_kind.groupBy("field").agg(
-        F.sum("n").cast("bigint").alias("row_count"), non_null.alias("kinds")
+        F.sum("n").cast("bigint").alias("row_count"), non_null.alias("kinds"), F.min("fits").alias("fits")
     )
     numeric_only = F.forall("kinds", lambda k: k.isin("bigint", "double"))
     value_type = (
@@ -277,7 +301,7 @@ def _field_discovery(rows: DataFrame, feed: str) -> DataFrame:
         .when(numeric_only, F.lit("double"))
         .otherwise(F.lit("mixed"))
     )
-    return summary.select(F.lit(feed).alias("feed"), "field", value_type.alias("value_type"), "row_count")
+    return summary.select(F.lit(feed).alias("feed"), "field", value_type.alias("value_type"), "row_count", "fits")
 
 
 def discover_fields(collection_lines: DataFrame, prediction_lines: DataFrame) -> DataFrame:
@@ -289,7 +313,7 @@ def discover_fields(collection_lines: DataFrame, prediction_lines: DataFrame) ->
     """
     cols = collection_rows(classify_lines(collection_lines, COLLECTIONS_FEED))
     preds = prediction_rows(classify_lines(prediction_lines, PREDICTIONS_FEED))
-    return _field_discovery(cols, COLLECTIONS_FEED).unionByName(_field_discovery(preds, PREDICTIONS_FEED))
+    return _field_discovery(cols, COLLECTIONS_FEED).unionByName(_field_discovery(preds, PREDICTIONS_FEED)).drop("fits")
 
 
 def extra_field_types(classified: DataFrame, feed: str, known: Mapping[str, str]) -> dict[str, str]:
@@ -309,17 +333,10 @@ def extra_field_types(classified: DataFrame, feed: str, known: Mapping[str, str]
     if not names:
         return {}
     rows = collection_rows(classified) if feed == COLLECTIONS_FEED else prediction_rows(classified)
-    found = {r["field"]: r["value_type"] for r in _field_discovery(rows, feed).where(F.col("field").isin(names)).collect()}
-    texts = text_rows.select(F.explode("fields").alias("field", "text")).where(F.col("field").isin(names) & F.col("text").isNotNull())
-    written = texts.groupBy("field").agg(
-        F.bool_and(F.col("text").rlike(r"^-?\d+$")).alias("whole"), F.bool_and(F.col("text").try_cast("bigint").isNotNull()).alias("fits")
-    )
-    whole = {r["field"]: (r["whole"], r["fits"]) for r in written.collect()}
     types = {}
-    for name, kind in sorted(found.items()):
-        if kind == "bigint" and whole.get(name) != (True, True):
-            kind = "double" if not whole[name][0] else "string"  # 1.0 has a fraction; long integers keep their digits as text
-        types[name] = kind if kind in ("double", "bigint", "boolean") else "string"
+    for r in _field_discovery(rows, feed, names).orderBy("field").collect():
+        kind = r["value_type"] if r["value_type"] in ("double", "bigint", "boolean") else "string"
+        types[r["field"]] = "string" if kind == "bigint" and not r["fits"] else kind  # long integers keep their digits as text
     return types
 
 
@@ -390,23 +407,15 @@ def explode_behaviour_types(collection_lines: DataFrame) -> DataFrame:
 
 
 def merge_precedence(prediction_lines: DataFrame) -> DataFrame:
-    """Keys present both in metadata and prediction, with both values as text.
+    """Keys present both in metadata and prediction, with both values as text: a string's content, a number as written.
 
     ``merged_value`` is the prediction's value, which the flat row keeps even when null.
     """
     accepted = classify_lines(prediction_lines, PREDICTIONS_FEED).where(F.col("reason").isNull())
-    meta = as_object_map(F.variant_get(F.col("v"), "$.metadata", "variant"))
-    pred = as_object_map(F.variant_get(F.col("v"), "$.prediction", "variant"))
-    shared = F.map_filter(meta, lambda k, _v: F.map_contains_key(pred, k))
-    return (
-        accepted.select("line_id", pred.alias("pred"), F.explode(shared).alias("key_name", "meta_value"))
-        .select(
-            "line_id",
-            "key_name",
-            as_text(F.col("meta_value")).alias("metadata_value"),
-            as_text(F.col("pred")[F.col("key_name")]).alias("merged_value"),
-        )
-    )
+    docs = accepted.select("line_id", F.from_json(numbers_as_strings("line"), _PREDICTION_TEXT_SCHEMA).alias("doc"))
+    shared = docs.select("line_id", "doc", F.explode(F.array_intersect(F.map_keys("doc.metadata"), F.map_keys("doc.prediction"))).alias("key_name"))
+    values = [F.col(f"doc.{side}")[F.col("key_name")].alias(name) for side, name in (("metadata", "metadata_value"), ("prediction", "merged_value"))]
+    return shared.select("line_id", "key_name", *values)
 
 
 MAX_MILLIS = 253_402_300_799_999

@@ -17,7 +17,7 @@ from sessionlens.operators import audits, ingest, metrics, profiles, quality, re
 from sessionlens.plans import incremental, steps
 from sessionlens.sinks import files
 from sessionlens.sources import raw
-from sessionlens.sources.flat import EVENTS_SCHEMA, METRICS_SCHEMA, PREDICTIONS_SCHEMA
+from sessionlens.sources.flat import EVENTS_SCHEMA, METRICS_SCHEMA
 from sessionlens.storage import scratch_folder
 from sessionlens.streaming import jobs as streams
 
@@ -354,23 +354,27 @@ def metrics_parquet_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_flat_collections(spark: SparkSession, root: str) -> DataFrame:
-    """Staged collections copied to a stored table, then the raw collection feed merged in."""
+    """The staged feeds stored, then the raw collection feed merged in."""
     out = scratch_folder(spark, "upsert")
-    target = f"{out}/flat-collections"
-    files.write_parquet(_events(spark, root), target)
-    return incremental.upsert_flat_collections(
-        spark, target, tables.collection_lines(spark, root), f"{out}/quarantine"
-    )
+    incremental.start_tables(spark, out, _events(spark, root), _predictions(spark, root))
+    collection_lines, prediction_lines = _lines(spark, root)
+    return incremental.apply_delivery(spark, out, collection_lines, prediction_lines.limit(0)).read(incremental.EVENTS, EVENTS_SCHEMA)
 
 
 def incremental_session_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Metrics of the staged feeds stored, then both raw feeds applied as one delivery."""
     out = scratch_folder(spark, "incremental")
-    ev_path, pr_path, m_path = f"{out}/events", f"{out}/predictions", f"{out}/metrics"
-    files.write_parquet(_events(spark, root).select(*EVENTS_SCHEMA.fieldNames()), ev_path)
-    files.write_parquet(_predictions(spark, root).select(*PREDICTIONS_SCHEMA.fieldNames()), pr_path)
-    files.write_parquet(session_metrics(spark, root), m_path)
-    return incremental.incremental_session_metrics(spark, m_path, ev_path, pr_path, *_lines(spark, root))
+    incremental.start_tables(spark, out, _events(spark, root), _predictions(spark, root))
+    return incremental.apply_delivery(spark, out, *_lines(spark, root)).read(incremental.METRICS, METRICS_SCHEMA)
+
+
+def daily_delivery_job(spark: SparkSession, root: str) -> DataFrame:
+    """The staged feeds stored and published, then both raw feeds applied as one delivery and all outputs renewed."""
+    out = scratch_folder(spark, "delivery")
+    stored, published = f"{out}/tables", f"{out}/published"
+    incremental.start_tables(spark, stored, _events(spark, root), _predictions(spark, root))
+    incremental.publish(spark, stored, published)
+    return incremental.daily_delivery_job(spark, stored, published, *_lines(spark, root))
 
 
 # ---- streaming ------------------------------------------------------------------------------

@@ -77,6 +77,22 @@ def export_by_profile(frame: DataFrame, root: str, *, full_refresh: bool = False
     )
 
 
+def refresh_profile_export(frame: DataFrame, changed: DataFrame, root: str) -> None:
+    """Bring the folders of the profiles in ``changed`` in line with ``frame``, the whole feed; all others stay as they are.
+
+    A profile that has no rows any more keeps its folder, with one blank line in it, which readers skip: Spark replaces only
+    partitions that get data.
+    """
+    folder = F.when(F.col("profile_id") != "", F.col("profile_id"))
+    changed = changed.select(folder.alias("changed")).distinct()
+    rows = frame.join(changed, folder.eqNullSafe(F.col("changed")), "left_semi")
+    export_by_profile(rows, root)
+    left = rows.select(folder.alias("left")).distinct()
+    emptied = changed.join(left, F.col("changed").eqNullSafe(F.col("left")), "left_anti")
+    blank = emptied.select(F.lit("").alias("value"), F.col("changed").alias(PROFILE_PARTITION))
+    blank.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PROFILE_PARTITION).text(root)
+
+
 def read_profile_export(spark, root: str, schema: StructType) -> DataFrame:
     """Rows of a per-profile export with the records' own columns.
 

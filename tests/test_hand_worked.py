@@ -95,3 +95,13 @@ def test_export_reports_only_its_own_profiles(spark, tmp_path):
         frame = spark.createDataFrame([(profile, "s", "c", "swipe")], EVENTS)
         report = steps.export_feed_by_profile(spark, frame, str(tmp_path / "export")).collect()
         assert [(r.profile_id, r.row_count) for r in report] == [(profile, 1)]
+
+
+def test_numbers_stay_as_written(spark):
+    fields = ["1.50", "1e-5", "1.0", "12", '"1.0"', "null"]
+    lines = [f'{{"metadata": {{"session_id": "s", "n": {n}}}, "prediction": {{"model_name": "m", "n": {n}, "m": {n}}}}}' for n in fields]
+    found = ingest.merge_precedence(_lines(spark, lines)).collect()
+    assert [(r.metadata_value, r.merged_value) for r in sorted(found)] == [(n, n) for n in ("1.50", "1e-5", "1.0", "12", "1.0", None)]
+    for texts, kind in ((lines[2:3], "double"), (lines[3:4], "bigint"), (lines[2:4], "double"), (lines[2:5], "mixed")):
+        fields = ingest.discover_fields(_lines(spark, []), _lines(spark, texts)).where("field = 'm'").collect()
+        assert [r.value_type for r in fields] == [kind]

@@ -7,12 +7,15 @@ import os
 from collections import Counter
 
 import pyspark.sql.functions as F
+import pytest
+from pyspark.sql.types import StructType
 
 from sessionlens import tables
 from sessionlens.columns import COLLECTIONS_FEED
 from sessionlens.operators import ingest, metrics, profiles, reports
 from sessionlens.plans import by_folder, incremental, steps
 from sessionlens.sinks import files
+from sessionlens.sinks.versions import VersionedTables
 from sessionlens.sources.flat import EVENTS_SCHEMA
 from tests.compare import assert_same_rows
 
@@ -90,28 +93,42 @@ def _brute_upsert(staged_rows, batch_rows):
     return out
 
 
-def test_upsert_matches_brute_force_and_is_idempotent(spark, tables_dir, tmp_path):
-    staged = tables.behaviour_events(spark, tables_dir)
-    lines = tables.collection_lines(spark, tables_dir)
-    batch = incremental.staged_collection_batch(lines)
-    expected = _brute_upsert(staged.collect(), batch.collect())
-    target = str(tmp_path / "flat")
-    staged.write.parquet(target)
-    once = _rows(incremental.upsert_flat_collections(spark, target, lines, str(tmp_path / "q")))
-    assert_same_rows(EVENTS_SCHEMA.fieldNames(), once, EVENTS_SCHEMA.fieldNames(), expected)
-    twice = _rows(incremental.upsert_flat_collections(spark, target, lines, str(tmp_path / "q")))
-    assert_same_rows(EVENTS_SCHEMA.fieldNames(), twice, EVENTS_SCHEMA.fieldNames(), expected)
-
-
-def test_incremental_metrics_equal_full_recompute(spark, tables_dir, tmp_path):
-    got = by_folder.incremental_session_metrics(spark, tables_dir)
-    staged_ev = tables.behaviour_events(spark, tables_dir)
-    staged_pr = tables.score_records(spark, tables_dir)
-    cl, pl = tables.collection_lines(spark, tables_dir), tables.prediction_lines(spark, tables_dir)
-    events = incremental.upsert_collections(staged_ev, incremental.staged_collection_batch(cl))
-    predictions = staged_pr.unionByName(incremental.staged_prediction_batch(pl))
-    expected = metrics.session_metrics(events, predictions)
-    assert_same_rows(got.columns, _rows(got), expected.columns, _rows(expected), rel=1e-9)
+def test_deliveries(spark, tables_dir, tmp_path, monkeypatch):
+    staged, scores = tables.behaviour_events(spark, tables_dir), tables.score_records(spark, tables_dir)
+    lines = tables.collection_lines(spark, tables_dir), tables.prediction_lines(spark, tables_dir)
+    events = _brute_upsert(staged.collect(), incremental.staged_collection_batch(lines[0]).collect())
+    expected = metrics.session_metrics(
+        spark.createDataFrame(events, EVENTS_SCHEMA), scores.unionByName(incremental.staged_prediction_batch(lines[1]))
+    ).collect()
+    root, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    incremental.start_tables(spark, root, staged, scores)
+    incremental.publish(spark, root, out)
+
+    # A delivery that stops before its tables become current, then one that stops while it publishes.
+    for place, name in ((VersionedTables, "commit"), (steps, "publish_metrics")):
+        with monkeypatch.context() as patch:
+            patch.setattr(place, name, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                incremental.daily_delivery_job(spark, root, out, *lines)
+    for _ in range(2):  # the second time, the delivery is a repeated one
+        got = incremental.daily_delivery_job(spark, root, out, *lines)
+        assert_same_rows(got.columns, _rows(got), got.columns, expected)
+    stored = VersionedTables(spark, root)
+    assert stored.number == stored.handled() == 2
+    found = stored.read(incremental.EVENTS, EVENTS_SCHEMA)
+    assert_same_rows(found.columns, _rows(found), found.columns, events)
+    exported = files.read_profile_export(spark, f"{out}/{steps.COLLECTIONS_EXPORT}", EVENTS_SCHEMA)
+    assert_same_rows(found.columns, _rows(exported), found.columns, events)
+    rejected = stored.read(incremental.QUARANTINE, StructType().add("line_id", "long"))
+    assert rejected.count() == ingest.ingest_rejects(*lines).count()
+
+
+def test_profile_without_rows_leaves_an_empty_export(spark, tmp_path):
+    frame = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "profile_id string, n int")
+    root = str(tmp_path / "export")
+    files.export_by_profile(frame, root)
+    files.refresh_profile_export(frame.where("n = 2"), frame.where("n < 3"), root)
+    assert sorted(_rows(files.read_profile_export(spark, root, frame.schema)), key=str) == [("b", 2), (None, 3)]
 
 
 def test_approx_distinct_within_bounds(spark, tables_dir):

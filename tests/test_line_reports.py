@@ -154,9 +154,4 @@ def test_discover_fields(spark, tables_dir):
             kind = "mixed"
         expected.append((feed, key, kind, n))
     got = by_folder.discover_fields(spark, tables_dir)
-    got_rows = {(r[0], r[1]): (r[2], r[3]) for r in got.collect()}
-    for feed, key, kind, n in expected:
-        assert got_rows[(feed, key)][1] == n
-        if kind not in ("double", "bigint"):
-            assert got_rows[(feed, key)][0] == kind, (feed, key)
-    assert len(got_rows) == len(expected)
+    assert_same_rows(got.columns, _rows(got), ["feed", "field", "value_type", "row_count"], expected)
