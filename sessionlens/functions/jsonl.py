@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import sys
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -45,9 +46,24 @@ def _no_constants(name):
     raise _Rejected(f"non-standard constant {name}")
 
 
-def strict_decoder() -> json.JSONDecoder:
-    """A decoder that rejects repeated keys and NaN / Infinity."""
-    return json.JSONDecoder(object_pairs_hook=_no_repeated_keys, parse_constant=_no_constants)
+@dataclass(frozen=True)
+class JsonRules:
+    """What a line may contain beyond strict JSON."""
+
+    constants: bool = False
+    """Bare NaN, Infinity and -Infinity are numbers."""
+    repeated_keys: bool = False
+    """Of a key that an object repeats, the last value counts."""
+
+
+STRICT = JsonRules()
+
+
+def decoder_for(rules: JsonRules = STRICT) -> json.JSONDecoder:
+    """A decoder that rejects what ``rules`` do not allow."""
+    return json.JSONDecoder(
+        object_pairs_hook=None if rules.repeated_keys else _no_repeated_keys, parse_constant=None if rules.constants else _no_constants
+    )
 
 
 # Reject reasons, in the order they are tested.
@@ -124,7 +140,7 @@ def line_verdict(text: str | None, feed: str, decoder: json.JSONDecoder | None =
     if text is None or text.strip(_BLANK_CHARS) == "":
         return BLANK, BLANK
     try:
-        value = (decoder or strict_decoder()).decode(text)
+        value = (decoder or decoder_for()).decode(text)
     except (ValueError, RecursionError):
         return MALFORMED_KIND, MALFORMED
     kind = _kind(value)
@@ -138,14 +154,14 @@ def line_verdict(text: str | None, feed: str, decoder: json.JSONDecoder | None =
 VERDICT_TYPE = StructType([StructField("kind", StringType()), StructField("reason", StringType())])
 
 
-def verdict_udf(feed: str):
-    """Arrow-batched :func:`line_verdict` for ``feed``: a column of lines to (kind, reason)."""
+def verdict_udf(feed: str, rules: JsonRules = STRICT):
+    """Arrow-batched :func:`line_verdict` for ``feed`` under ``rules``: a column of lines to (kind, reason)."""
     if feed not in (COLLECTIONS, PREDICTIONS):
         raise ValueError(f"unknown feed {feed!r}")
 
     @pandas_udf(VERDICT_TYPE)
     def verdict(lines: pd.Series) -> pd.DataFrame:
-        decoder = strict_decoder()
+        decoder = decoder_for(rules)
         pairs = [line_verdict(text, feed, decoder) for text in lines]
         return pd.DataFrame(pairs, columns=["kind", "reason"], dtype=object)
 

@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 from sessionlens.columns import BLANK, COLLECTIONS_FEED, PREDICTIONS_FEED
 from sessionlens.functions.jsonl import (
     MALFORMED_KIND,
+    STRICT,
+    JsonRules,
     as_array,
     as_bigint,
     as_object_map,
@@ -90,7 +92,7 @@ def _spread(lines: DataFrame) -> DataFrame:
     return lines.repartition(int(partitions)) if partitions and not lines.isStreaming else lines
 
 
-def classify_lines(lines: DataFrame, feed: str) -> DataFrame:
+def classify_lines(lines: DataFrame, feed: str, rules: JsonRules = STRICT) -> DataFrame:
     """The lines with ``feed``, ``kind`` (JSON type, 'blank' or 'malformed'), ``reason`` (the
     first reject reason, NULL when accepted) and ``v`` (the value of accepted lines as a
     variant, computed only where a caller uses it).
@@ -100,7 +102,7 @@ def classify_lines(lines: DataFrame, feed: str) -> DataFrame:
     # The verdict is marked nondeterministic only to fence it: the optimizer then keeps later
     # filters above it instead of pushing them (and their JSON parsing) below the spreading
     # shuffle into a few input tasks.
-    verdict = verdict_udf(feed).asNondeterministic()
+    verdict = verdict_udf(feed, rules).asNondeterministic()
     judged = _spread(lines).select(
         F.lit(feed).alias("feed"), *lines.columns, verdict(F.col("line")).alias("verdict")
     )
@@ -146,6 +148,17 @@ def reject_reason_counts(collection_lines: DataFrame, prediction_lines: DataFram
     )
 
 
+def replay_quarantine(quarantine: DataFrame, rules: JsonRules) -> DataFrame:
+    """Quarantined lines judged again under other ``rules``: ``old_reason``, ``new_reason`` and whether they would now be accepted.
+
+    ``quarantine`` holds lines with their ``feed`` and ``reason``; it stays as it is, and so do the flat feeds.
+    """
+    lines = quarantine.withColumnsRenamed({"feed": "old_feed", "reason": "old_reason"})
+    judged = [classify_lines(lines.where(F.col("old_feed") == feed), feed, rules) for feed in (COLLECTIONS_FEED, PREDICTIONS_FEED)]
+    columns = ["feed", "line_id", "feed_file", "line_no", "old_reason", F.col("reason").alias("new_reason"), F.col("reason").isNull().alias("accepted")]
+    return judged[0].select(*columns).unionByName(judged[1].select(*columns))
+
+
 def file_ingest_summary(collection_lines: DataFrame, prediction_lines: DataFrame) -> DataFrame:
     """Per (feed, feed_file): lines, accepted and rejected lines, first and last arrival."""
     both = classify_both(collection_lines, prediction_lines)
@@ -173,8 +186,8 @@ def _without_keys(m: Column, other: Column, *also: str) -> Column:
 
 # from_json schemas of accepted lines with every value kept as text: a string as its content,
 # a number as written, an object or array as its JSON text, null as NULL.
-_COLLECTION_TEXT_SCHEMA = "metadata map<string,string>, behaviour struct<mobile: map<string, array<map<string,string>>>>"
-_PREDICTION_TEXT_SCHEMA = "metadata map<string,string>, prediction map<string,string>"
+COLLECTION_TEXT_SCHEMA = "metadata map<string,string>, behaviour struct<mobile: map<string, array<map<string,string>>>>"
+PREDICTION_TEXT_SCHEMA = "metadata map<string,string>, prediction map<string,string>"
 
 
 def _merge_collection_fields(meta: Column, btype: Column, entry: Column) -> Column:
@@ -204,7 +217,7 @@ def collection_rows(classified: DataFrame) -> DataFrame:
     accepted = classified.where(F.col("reason").isNull())
     meta = as_object_map(F.variant_get(F.col("v"), "$.metadata", "variant"))
     mobile = as_object_map(F.variant_get(F.col("v"), "$.behaviour.mobile", "variant"))
-    docs = accepted.select(*LINE_KEYS, meta.alias("meta"), mobile.alias("mobile"), F.from_json("line", _COLLECTION_TEXT_SCHEMA).alias("doc"))
+    docs = accepted.select(*LINE_KEYS, meta.alias("meta"), mobile.alias("mobile"), F.from_json("line", COLLECTION_TEXT_SCHEMA).alias("doc"))
     per_type = docs.select(
         *LINE_KEYS, "meta", F.col("doc.metadata").alias("meta_text"), F.col("doc.behaviour.mobile").alias("mobile_text"), F.explode("mobile").alias("btype", "entries")
     )
@@ -228,7 +241,7 @@ def collection_text_rows(classified: DataFrame) -> DataFrame:
     accepted = classified.where(F.col("reason").isNull())
     # Parse once into a column.  explode_outer plus an explicit filter keeps the optimizer from
     # inferring a non-empty filter that would parse every line a second time.
-    docs = accepted.select(*LINE_KEYS, F.from_json(F.col("line"), _COLLECTION_TEXT_SCHEMA).alias("doc"))
+    docs = accepted.select(*LINE_KEYS, F.from_json(F.col("line"), COLLECTION_TEXT_SCHEMA).alias("doc"))
     per_type = docs.select(
         *LINE_KEYS,
         F.col("doc.metadata").alias("meta"),
@@ -248,7 +261,7 @@ def prediction_rows(classified: DataFrame) -> DataFrame:
     meta = F.coalesce(as_object_map(F.variant_get(F.col("v"), "$.metadata", "variant")), _empty_map())
     pred = F.coalesce(as_object_map(F.variant_get(F.col("v"), "$.prediction", "variant")), _empty_map())
     merged = accepted.select(*LINE_KEYS, "line", F.map_concat(_without_keys(meta, pred), pred).alias("fields"))
-    doc, empty = F.from_json("line", _PREDICTION_TEXT_SCHEMA), F.create_map().cast("map<string,string>")
+    doc, empty = F.from_json("line", PREDICTION_TEXT_SCHEMA), F.create_map().cast("map<string,string>")
     parsed = merged.select(*LINE_KEYS, "fields", F.coalesce(doc["metadata"], empty).alias("meta"), F.coalesce(doc["prediction"], empty).alias("pred"))
     return parsed.select(*LINE_KEYS, "fields", F.map_concat(_without_keys(F.col("meta"), F.col("pred")), F.col("pred")).alias("texts"))
 
@@ -256,7 +269,7 @@ def prediction_rows(classified: DataFrame) -> DataFrame:
 def prediction_text_rows(classified: DataFrame) -> DataFrame:
     """As :func:`prediction_rows` with ``fields`` as MAP<STRING, STRING> of value texts."""
     accepted = classified.where(F.col("reason").isNull())
-    docs = accepted.select(*LINE_KEYS, F.from_json(F.col("line"), _PREDICTION_TEXT_SCHEMA).alias("doc"))
+    docs = accepted.select(*LINE_KEYS, F.from_json(F.col("line"), PREDICTION_TEXT_SCHEMA).alias("doc"))
     empty = F.create_map().cast("map<string,string>")
     meta = F.coalesce(F.col("doc.metadata"), empty)
     pred = F.coalesce(F.col("doc.prediction"), empty)
@@ -412,7 +425,7 @@ def merge_precedence(prediction_lines: DataFrame) -> DataFrame:
     ``merged_value`` is the prediction's value, which the flat row keeps even when null.
     """
     accepted = classify_lines(prediction_lines, PREDICTIONS_FEED).where(F.col("reason").isNull())
-    docs = accepted.select("line_id", F.from_json(numbers_as_strings("line"), _PREDICTION_TEXT_SCHEMA).alias("doc"))
+    docs = accepted.select("line_id", F.from_json(numbers_as_strings("line"), PREDICTION_TEXT_SCHEMA).alias("doc"))
     shared = docs.select("line_id", "doc", F.explode(F.array_intersect(F.map_keys("doc.metadata"), F.map_keys("doc.prediction"))).alias("key_name"))
     values = [F.col(f"doc.{side}")[F.col("key_name")].alias(name) for side, name in (("metadata", "metadata_value"), ("prediction", "merged_value"))]
     return shared.select("line_id", "key_name", *values)

@@ -9,12 +9,15 @@ session's checkpoint directory and return what reads back from there.
 
 from __future__ import annotations
 
+from dataclasses import fields
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionlens import tables
 from sessionlens.columns import COLLECTIONS_FEED, PREDICTIONS_FEED
+from sessionlens.functions.jsonl import JsonRules
 from sessionlens.operators import audits, ingest, metrics, profiles, quality, reports, sessions
-from sessionlens.plans import incremental, steps
+from sessionlens.plans import erasure, incremental, steps
 from sessionlens.sinks import files
 from sessionlens.sources import raw
 from sessionlens.sources.flat import EVENTS_SCHEMA, METRICS_SCHEMA
@@ -23,6 +26,8 @@ from sessionlens.streaming import jobs as streams
 
 # Delay used by the late-arrival report when the caller gives none: one hour.
 DEFAULT_LATE_DELAY_MS = 3_600_000
+# The profile with the most rows in the staged feeds.
+LARGEST_PROFILE = "usr_0c1d5e7a93b24f68"
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +156,7 @@ def all_profiles(spark: SparkSession, root: str) -> DataFrame:
     return profiles.all_profiles(_events(spark, root), _predictions(spark, root))
 
 
-def profile_slice(spark: SparkSession, root: str, profile_id: str = "usr_0c1d5e7a93b24f68") -> DataFrame:
+def profile_slice(spark: SparkSession, root: str, profile_id: str = LARGEST_PROFILE) -> DataFrame:
     """One profile's behaviour rows; by default the largest profile of the staged feeds."""
     return profiles.profile_slice(_events(spark, root), profile_id)
 
@@ -377,6 +382,37 @@ def daily_delivery_job(spark: SparkSession, root: str) -> DataFrame:
     return incremental.daily_delivery_job(spark, stored, published, *_lines(spark, root))
 
 
+def profile_export_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Both staged feeds exported by profile, then the flattened raw feeds to the same roots."""
+    out = scratch_folder(spark, "manifest")
+    steps.profile_partition_export(spark, _events(spark, root), _predictions(spark, root), out)
+    return steps.profile_export_manifest(spark, flatten_collections(spark, root), flatten_predictions(spark, root), out)
+
+
+def _store_quarantine(spark: SparkSession, root: str, path: str) -> None:
+    rejects = ingest.classify_both(*_lines(spark, root)).where("reason IS NOT NULL")
+    files.write_parquet(rejects.select(*steps.QUARANTINE_COLUMNS), path)
+
+
+def ingest_quarantine_replay(spark: SparkSession, root: str, rules: JsonRules = JsonRules(constants=True, repeated_keys=True)) -> DataFrame:
+    """The rejected lines of both feeds stored, then judged under other rules; by default those of Python's json module."""
+    path = scratch_folder(spark, "quarantine")
+    _store_quarantine(spark, root, path)
+    return ingest.replay_quarantine(spark.read.parquet(path), rules)
+
+
+def erase_profile_job(spark: SparkSession, root: str, profile_ids: tuple[str, ...] = (LARGEST_PROFILE,)) -> DataFrame:
+    """All tables, the metrics, the quarantine and both exports stored, then the profiles erased; by default the largest one."""
+    out = scratch_folder(spark, "erasure")
+    stores = erasure.Stores(*(f"{out}/{field.name}" for field in fields(erasure.Stores)))
+    for name in (tables.BEHAVIOUR_EVENTS, tables.SCORE_RECORDS, tables.COLLECTION_LINES, tables.PREDICTION_LINES):
+        files.write_parquet(tables.read_table(spark, root, name), getattr(stores, name))
+    files.write_parquet(session_metrics(spark, root), stores.session_metrics)
+    _store_quarantine(spark, root, stores.quarantine)
+    steps.profile_partition_export(spark, _events(spark, root), _predictions(spark, root), stores.exports)
+    return erasure.erase_profiles(spark, profile_ids, stores, f"{out}/journal")
+
+
 # ---- streaming ------------------------------------------------------------------------------
 
 def _table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:

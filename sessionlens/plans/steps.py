@@ -36,12 +36,14 @@ from sessionlens.operators.metrics import session_metrics
 from sessionlens.operators.quality import quality_report, register_views
 from sessionlens.sinks.files import (
     export_by_profile,
+    export_inventory,
     read_profile_export,
     write_jsonl,
     write_parquet,
     write_single_jsonl,
 )
 from sessionlens.sources.flat import METRICS_SCHEMA
+from sessionlens.staging import stage
 from sessionlens.storage import path_exists
 
 FLAT_DIR = "flat"
@@ -136,6 +138,28 @@ def profile_partition_export(
     return counts[0].unionByName(counts[1])
 
 
+def profile_export_manifest(
+    spark: SparkSession, events: DataFrame, predictions: DataFrame, out_root: str
+) -> DataFrame:
+    """Export both flat feeds by profile to roots that hold earlier exports, and list what that changed.
+
+    One row per feed and folder: its profile (NULL for the folder that NULL and empty ids share), its data files, its rows before and
+    now, and whether it was 'added', 'replaced' or 'kept'.  Files and rows are taken from the folders, before and after.
+    """
+    found = []
+    for feed, frame, folder in ((COLLECTIONS_FEED, events, COLLECTIONS_EXPORT), (PREDICTIONS_FEED, predictions, PREDICTIONS_EXPORT)):
+        root = _path(out_root, folder)
+        before = stage(export_inventory(spark, root), "export-inventory")
+        export_by_profile(frame, root)
+        now = export_inventory(spark, root)
+        both = now.join(before.select("folder", F.col("files").alias("old_files"), F.col("row_count").alias("old_rows")), "folder", "left")
+        change = F.when(F.col("old_files").isNull(), "added").when(F.col("old_files") == F.col("files"), "kept").otherwise("replaced")
+        found.append(both.select(
+            F.lit(feed).alias("feed"), "profile_id", "files", F.coalesce("old_rows", F.lit(0)).alias("rows_before"), "row_count", change.alias("change")
+        ))
+    return found[0].unionByName(found[1])
+
+
 def export_feed_by_profile(spark: SparkSession, frame: DataFrame, root: str) -> DataFrame:
     """Export one flat feed by profile under ``root``; rows read back per profile_id."""
     export_by_profile(frame, root)
@@ -188,6 +212,9 @@ def _fingerprint(collection_lines: DataFrame, prediction_lines: DataFrame) -> st
     return ":".join(map(str, parts))
 
 
+STEPS = (f"flatten-{COLLECTIONS_FEED}", f"flatten-{PREDICTIONS_FEED}", "export", "metrics", "quality")
+
+
 class _Steps:
     """Which steps are complete for the given input; a step's record also keeps its result's schema."""
 
@@ -195,15 +222,24 @@ class _Steps:
         self.spark, self.root, self.run, self.resume = spark, _path(out_root, "_steps"), run, resume
 
     def finished(self, step: str) -> StructType | None:
+        """The schema of a complete step's result.  If the step must run, its record and those of all later steps are voided first:
+        from now on their outputs can be those of another input."""
         path = _path(self.root, step)
-        if not self.resume or not is_complete(self.spark, path):
-            return None
-        record = self.spark.read.parquet(path).first()
-        return StructType.fromJson(json.loads(record["schema"])) if record["run"] == self.run else None
+        if self.resume and is_complete(self.spark, path):
+            record = self.spark.read.parquet(path).first()
+            if record["run"] == self.run:
+                return StructType.fromJson(json.loads(record["schema"]))
+        for later in STEPS[STEPS.index(step) :]:
+            if path_exists(self.spark, _path(self.root, later)):
+                self._write(later, "", "")
+        return None
+
+    def _write(self, step: str, run: str, schema: str) -> None:
+        row = self.spark.range(1).select(F.lit(run).alias("run"), F.lit(schema).alias("schema"))
+        write_parquet(row, _path(self.root, step))
 
     def record(self, step: str, result: DataFrame) -> DataFrame:
-        row = self.spark.range(1).select(F.lit(self.run).alias("run"), F.lit(result.schema.json()).alias("schema"))
-        write_parquet(row, _path(self.root, step))
+        self._write(step, self.run, result.schema.json())
         return result
 
 

@@ -100,3 +100,20 @@ def read_profile_export(spark, root: str, schema: StructType) -> DataFrame:
     (they cannot tell NULL from empty anyway); each record carries its ``profile_id``.
     """
     return spark.read.schema(schema).json(f"{root.rstrip('/')}/{PROFILE_PARTITION}=*")
+
+
+def export_inventory(spark, root: str) -> DataFrame:
+    """Each folder of a per-profile export with its profile, the sorted paths of its data files below ``root``, and its rows.
+
+    The profile is read from the records, which spell it exactly; NULL stands for the folder that NULL and empty ids share.
+    """
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], "folder string, profile_id string, files array<string>, row_count long")
+    # File paths come with percent signs for special characters, but with plain plus signs.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    records = spark.read.schema("profile_id string").json(f"{root.rstrip('/')}/{PROFILE_PARTITION}=*")
+    rows = records.select("profile_id", F.regexp_extract(path, "([^/]+/[^/]+)$", 1).alias("file"))
+    files = rows.groupBy("file").agg(F.max(F.when(F.col("profile_id") != "", F.col("profile_id"))).alias("profile_id"), F.count(F.lit(1)).alias("n"))
+    return files.groupBy(F.substring_index("file", "/", 1).alias("folder")).agg(
+        F.max("profile_id").alias("profile_id"), F.array_sort(F.collect_list("file")).alias("files"), F.sum("n").alias("row_count")
+    )

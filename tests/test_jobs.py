@@ -76,6 +76,20 @@ def test_end_to_end_equals_metrics_of_flattened_feeds(spark, tables_dir, tmp_pat
     assert report.where("test = 'missing_ids'").count() == 6
 
 
+def test_resumed_run_ignores_outputs_of_other_input(spark, data_dir, tmp_path, monkeypatch):
+    folders = [f"{data_dir}/{name}" for name in ("sf0.001", "odd")]
+    first, second = ((tables.collection_lines(spark, f).where("line_id % 7 = 0"), tables.prediction_lines(spark, f)) for f in folders)
+    out = str(tmp_path / "run")
+    expected = _rows(steps.end_to_end_run(spark, *first, out))
+    with monkeypatch.context() as patch:  # the other input's metrics are published, but not yet recorded
+        record = steps._Steps.record
+        patch.setattr(steps._Steps, "record", lambda self, step, result: 1 / 0 if step == "metrics" else record(self, step, result))
+        with pytest.raises(ZeroDivisionError):
+            steps.end_to_end_run(spark, *second, out, resume=True)
+    got = steps.end_to_end_run(spark, *first, out, resume=True)
+    assert_same_rows(got.columns, _rows(got), got.columns, expected)
+
+
 def _brute_upsert(staged_rows, batch_rows):
     latest = {}
     for r in batch_rows:
