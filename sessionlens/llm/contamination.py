@@ -94,7 +94,7 @@ def find_contamination(
     starts = F.filter(F.transform("begins", lambda b: b + F.col("at")), lambda start: start >= 0)
     exact = found.join(phrases, ["version", "at"]).select("document", "item", F.transform(starts, lambda start: F.struct(start.alias("start"), "size", "item", "phrase")).alias("exact"))
     candidates = exact.groupBy("document").agg(F.array_distinct(F.flatten(F.collect_list("exact"))).alias("exact"), F.collect_set("item").alias("near_items"))
-    read = corpus.join(stage(candidates, "candidates"), "document", "left").select("document", _words(F.col("text")).alias("words"), "exact", "near_items")
+    read = corpus.join(stage(candidates, "candidates").hint("merge"), "document", "left").select("document", _words(F.col("text")).alias("words"), "exact", "near_items")
     discard(met)
     same = F.filter("exact", lambda c: F.xxhash64(_fold(F.array_join(F.slice("words", c["start"] + 1, c["size"]), " "))) == c["phrase"])
     hits = F.transform(same, lambda c: F.struct(c["start"].alias("start"), c["size"].alias("size"), c["item"].alias("item")))

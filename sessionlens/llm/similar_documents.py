@@ -13,10 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from sessionlens.llm.exchange import answers_in_order, ask
 from sessionlens.llm.hashing import mix, run_hashes, text_blocks, words_of
 from sessionlens.llm.repeats import changes, packed_by
 from sessionlens.operators.components import connected_components
@@ -25,12 +27,6 @@ from sessionlens.staging import stage
 CELL_TOKENS = 1_000_000
 """Families with more shingles are compared in pairs of parts of about this size."""
 SIGNATURES_AT_ONCE = 3_000_000
-_SLICES = 64
-_SLICE_CELLS = 1 << 16
-"""Shingles are counted by hash in 64 * 65536 cells of two bytes: 8 MB for a corpus of any size.
-
-The counts only order the shingles.  Shared cells make some families larger, but any order finds all links.
-"""
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -55,63 +51,42 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
         yield block.first_row, found[new], np.searchsorted(rows[new], np.arange(block.rows + 1))
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(42)).astype(np.int64)
+def _needed(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles of each set, in any order that all sets share, must hold one of every similar set.
 
+    Similar sets share at least ``percent`` of either set, so the first shingle that they share cannot come after the
+    others of a set: it is among the first ``100 - percent`` % and one more.
+    """
+    return sizes - (percent * sizes + 99) // 100 + 1
 
-def shingle_frequencies(documents: DataFrame, text: str, size: int) -> np.ndarray:
-    """How often the shingles of each cell occur in the corpus, up to 65535."""
-    schema = "part int, slice long, cells binary, counts binary"
-    names = ["part", "slice", "cells", "counts"]
 
-    def packed(part: int, number: int, counts: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(counts)
-        columns = [used.astype(np.uint16).tobytes(), np.minimum(counts[used], 65535).astype(np.uint16).tobytes()]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()), pa.array([number], pa.int64()), *(pa.array([c], pa.binary()) for c in columns)], names=names
-        )
+def _classes(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """The highest bits of each hash; of most sets, each class has over twice the needed shingles."""
+    bits = int(np.log2(max(40 / max(100 - percent, 1), 1)))
+    return (hashes >> np.uint64(63 - bits)) >> np.uint64(1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_SLICES * _SLICE_CELLS, np.uint32)
-        part = 0
-        for batch in batches:
-            part = batch.column(0)[0].as_py() if len(batch) else part
-            for _, hashes, _ in shingle_sets(batch.column(1), size):
-                np.add.at(counts, _cells(hashes), np.uint32(1))
-        for number, own in enumerate(counts.reshape(_SLICES, -1)):
-            yield packed(part, number, own)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[tuple[int, int], np.ndarray] = {}
-        for batch in batches:
-            for part, number, cells, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                total = totals.setdefault((part, number), np.zeros(_SLICE_CELLS, np.int64))
-                total[np.frombuffer(cells, np.uint16)] += np.frombuffer(counts, np.uint16)
-        for (part, number), total in totals.items():
-            yield packed(part, number, total)
-
-    # Tasks are added up in parts of 64 first, so that no task reads what all others counted.
-    counted = documents.select(F.floor(F.spark_partition_id() / 64).cast("int").alias("part"), text).mapInArrow(count, schema)
-    partial = counted.repartition("part", "slice").mapInArrow(add, schema)
-    whole = partial.withColumn("part", F.lit(0)).repartition("slice").mapInArrow(add, schema)
-    result = np.zeros((_SLICES, _SLICE_CELLS), np.uint16)
-    for row in whole.collect():  # one row for each slice
-        result[row["slice"], np.frombuffer(row["cells"], np.uint16)] = np.frombuffer(row["counts"], np.uint16)
-    return result.reshape(-1)
-
-
-def signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _in_first_classes(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
+    """Which shingles can be among the needed ones, if all are put in order by class first."""
+    classes, sizes = _classes(hashes, percent), np.diff(offsets)
+    last = np.zeros(len(sizes), np.uint64)
+    last[sizes > 0] = classes[(offsets[:-1] + _needed(sizes, percent) - 1)[sizes > 0]]
+    return classes <= np.repeat(last, sizes)
+
+
+def signatures(hashes: np.ndarray, frequencies: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(row, signature): two sets with a similarity of ``percent`` or more share at least one signature.
 
-    Similar sets share at least ``percent`` of either set, so the first shingle that they share cannot come after the
-    others of a set: it is among the first ``100 - percent`` % and one more.
+    ``hashes`` are the shingles of the sets' first classes, in order.  Within a class, shingles that few documents have come first, and one that
+    no other document has is no signature.  Signatures differ by the size of the set: similar sets are of one size band or of neighbouring ones.
     """
-    sizes = np.diff(offsets)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.argsort((row << 16) + frequencies[_cells(hashes)], kind="stable")  # of equal counts, the smaller hash first
-    needed = sizes - (percent * sizes + 99) // 100 + 1
-    early = np.arange(len(hashes)) - offsets[row] < needed[row]
-    return row[early], hashes[order][early]
+    row = np.repeat(np.arange(len(sizes)), np.diff(offsets))
+    order = np.lexsort((hashes, frequencies, _classes(hashes, percent), row))
+    early = (np.arange(len(hashes)) - offsets[row] < _needed(sizes, percent)[row]) & (frequencies[order] > 1)
+    row, found = row[early], hashes[order][early]
+    band = np.floor(np.log(np.maximum(sizes, 1)) / np.log(100 / max(min(percent, 99), 1)) / (1 + 1e-9)).astype(np.uint64)[row]
+    with np.errstate(over="ignore"):
+        return np.tile(row, 2), np.concatenate([mix(found + mix(band + np.uint64(i))) for i in (1, 2)])
 
 
 def describe(documents: DataFrame, key: str, text: str, size: int) -> DataFrame:
@@ -142,6 +117,19 @@ def _by_signature(signs: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.
     return edges[0], edges[1], signs[first], nodes[first]
 
 
+def _questions(hashes: bytes) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The low half of a hash is enough within its bucket: shingles that share it only seem more common."""
+    distinct, counts = np.unique(np.frombuffer(hashes, np.uint64), return_counts=True)
+    return distinct, [distinct.astype(np.uint32), counts.astype(np.uint32)]
+
+
+def _frequencies(sent: list[list[bytes]]) -> list[np.ndarray]:
+    """How many documents have each shingle, up to 255."""
+    _, place = np.unique(np.frombuffer(b"".join(sent[0]), np.uint32), return_inverse=True)
+    counts = np.minimum(np.bincount(place, np.frombuffer(b"".join(sent[1]), np.uint32)), 255).astype(np.uint8)
+    return np.split(counts[place], np.cumsum([len(p) // 4 for p in sent[0]])[:-1])
+
+
 def shared_signatures(documents: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` that connect all documents with a common signature.
 
@@ -150,7 +138,17 @@ def shared_signatures(documents: DataFrame, key: str, text: str, size: int, perc
     """
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["bucket", "a", "b", "signs", "nodes"]
-    frequencies = documents.sparkSession.sparkContext.broadcast(shingle_frequencies(documents, text, size))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            for first, hashes, offsets in shingle_sets(batch.column(1), size):
+                wanted = _in_first_classes(hashes, offsets, percent)
+                bounds = np.concatenate([[0], np.cumsum(wanted)])[offsets]
+                arrays = [keys[first : first + len(offsets) - 1], hashes[wanted], bounds, np.diff(offsets)]
+                yield pa.RecordBatch.from_arrays([pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in arrays)], names=["block", "keys", "hashes", "bounds", "sizes"])
+                number += 1
 
     def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         a, b, signs, nodes = _by_signature(*map(np.concatenate, zip(*held, strict=True)))
@@ -162,10 +160,13 @@ def shared_signatures(documents: DataFrame, key: str, text: str, size: int, perc
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
         for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for first, hashes, offsets in shingle_sets(batch.column(1), size):
-                rows, found = signatures(hashes, offsets, percent, frequencies.value)
-                held.append((found, keys[first + rows]))
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
+                keys, bounds, sizes = (np.frombuffer(row[c], np.int64) for c in ("keys", "bounds", "sizes"))
+                hashes = np.frombuffer(row["hashes"], np.uint64)
+                distinct, place = np.unique(hashes, return_inverse=True)
+                frequencies = answers_in_order(distinct, row["answers"], row["buckets"], np.uint8)[place]
+                rows, found = signatures(hashes, frequencies, bounds, sizes, percent)
+                held.append((found, keys[rows]))
                 count += len(rows)
                 if count > SIGNATURES_AT_ONCE:
                     yield from flush(held)
@@ -178,7 +179,9 @@ def shared_signatures(documents: DataFrame, key: str, text: str, size: int, perc
         more_a, more_b, _, _ = _by_signature(signs, nodes)
         return pa.table({"a": np.concatenate([a, more_a]), "b": np.concatenate([b, more_b])})
 
-    found = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text).mapInArrow(find, "bucket long, a binary, b binary, signs binary, nodes binary")
+    keyed = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
+    blocks = stage(keyed.mapInArrow(read, "block long, keys binary, hashes binary, bounds binary, sizes binary"), "shingles")
+    found = ask(blocks, ["hashes"], _questions, _frequencies).mapInArrow(find, "bucket long, a binary, b binary, signs binary, nodes binary")
     return found.groupBy("bucket").applyInArrow(connect, "a long, b long")
 
 
