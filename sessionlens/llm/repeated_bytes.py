@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.hashing import TextBlock, byte_window_hashes, mix
-from sessionlens.llm.repeats import Items, Method, Segments, after_first, repeated_ranges
+from sessionlens.llm.repeats import Items, Method, Segments, after_first, repeated_ranges, with_order
 
 _ANCHOR = 28
 
@@ -150,8 +150,10 @@ def without_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str
 
     A byte goes if a string of ``length`` bytes around it also starts earlier: in a document with a smaller key, or further to the
     front of the same one.  Strings are judged on the texts as given.  NULL texts are empty; rows with a NULL key stay whole.
+    Equal rows are treated alike; different texts of one key count as documents of their own.
     """
-    ranges = repeated_ranges(documents, key, text, _method(length))
+    ordered = with_order(documents, key, text)
+    ranges = repeated_ranges(ordered, "_order", text, _method(length))
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
     def keep(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
@@ -167,4 +169,4 @@ def without_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str
             rows.append((len(data), len(data) - len(kept), n_spans, kept))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    return documents.select(key, text).join(ranges, key, "left").select(key, keep(text, "ranges").alias("result")).select(key, "result.*")
+    return ordered.join(ranges, "_order", "left").select(key, keep(text, "ranges").alias("result")).select(key, "result.*")

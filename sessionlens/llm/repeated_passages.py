@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionlens.llm.hashing import TextBlock, mix, run_hashes, words_of
-from sessionlens.llm.repeats import Items, Method, Segments, repeated_ranges
+from sessionlens.llm.repeats import Items, Method, Segments, repeated_ranges, with_order
 
 _ANCHOR = 5
 _SPACES = str.maketrans(dict.fromkeys("\t\n\x0b\x0c\r", " "))
@@ -50,9 +50,11 @@ def without_repeated_passages(documents: DataFrame, key: str = "doc_id", text: s
     """``key``, ``n_words``, ``n_removed`` and ``kept``, the remaining words joined by one space, of every document.
 
     A word goes if a run of ``window`` words around it also starts in a document with a smaller key.  All runs are judged on the
-    texts as given.  NULL texts have no words; rows with a NULL key stay whole, and rows with one key are compared with other keys only.
+    texts as given.  NULL texts have no words; rows with a NULL key stay whole, and equal rows are compared with other keys only.
+    Different texts of one key count as documents of their own.
     """
-    ranges = repeated_ranges(documents, key, text, _method(window))
+    ordered = with_order(documents, key, text)
+    ranges = repeated_ranges(ordered, "_order", text, _method(window))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def keep(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
@@ -67,4 +69,4 @@ def without_repeated_passages(documents: DataFrame, key: str = "doc_id", text: s
             rows.append((len(words), len(words) - len(kept), " ".join(kept)))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    return documents.select(key, text).join(ranges, key, "left").select(key, keep(text, "ranges").alias("result")).select(key, "result.*")
+    return ordered.join(ranges, "_order", "left").select(key, keep(text, "ranges").alias("result")).select(key, "result.*")

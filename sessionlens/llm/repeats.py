@@ -100,6 +100,21 @@ def packed_by(buckets: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarra
     return buckets[order][starts], [pa.array([c[order[a:b]].tobytes() for a, b in zip(starts, ends, strict=False)], pa.binary()) for c in columns]
 
 
+def with_order(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """``key`` and ``text`` with a number ``_order`` that rises with the key and tells different texts of one key apart.
+
+    It is the key itself, unless some key has several texts.
+    """
+    rows = documents.select(key, text)
+    texts = rows.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("_key"), F.xxhash64(text).alias("_content")).distinct()
+    if texts.groupBy("_key").count().where("count > 1").isEmpty():
+        return rows.withColumn("_order", F.col(key).cast("long"))
+    sorted_texts = texts.repartitionByRange("_key", "_content").sortWithinPartitions("_key", "_content")
+    numbers = stage(sorted_texts.withColumn("_order", F.monotonically_increasing_id()), "text-order")
+    same = (F.col(key).cast("long") == F.col("_key")) & (F.xxhash64(text) == F.col("_content"))
+    return rows.join(numbers, same, "left").select(key, text, "_order")
+
+
 def _repeated_anchors(documents: DataFrame, key: str, text: str, method: Method, buckets: int) -> DataFrame:
     """``key`` and ``anchors``: the hashes of its anchors that occur more than once in the corpus."""
 

@@ -22,7 +22,7 @@ from sessionlens.llm.exchange import answers_in_order, ask
 from sessionlens.llm.hashing import mix, run_hashes, text_blocks, words_of
 from sessionlens.llm.repeats import changes, packed_by
 from sessionlens.operators.components import connected_components
-from sessionlens.staging import stage
+from sessionlens.staging import discard, stage
 
 CELL_TOKENS = 1_000_000
 """Families with more shingles are compared in pairs of parts of about this size."""
@@ -182,7 +182,9 @@ def shared_signatures(documents: DataFrame, key: str, text: str, size: int, perc
     keyed = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
     blocks = stage(keyed.mapInArrow(read, "block long, keys binary, hashes binary, bounds binary, sizes binary"), "shingles")
     found = ask(blocks, ["hashes"], _questions, _frequencies).mapInArrow(find, "bucket long, a binary, b binary, signs binary, nodes binary")
-    return found.groupBy("bucket").applyInArrow(connect, "a long, b long")
+    edges = stage(found.groupBy("bucket").applyInArrow(connect, "a long, b long"), "signature-edges")
+    discard(blocks)
+    return edges
 
 
 def link_sets(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:

@@ -81,6 +81,15 @@ def test_rows_delivered_twice_keep_their_bytes(documents):
         assert all(row == once[row.doc_id] for row in found)
 
 
+@pytest.mark.parametrize("remove", [without_repeated_passages, without_repeated_bytes])
+def test_texts_that_share_an_id_are_told_apart(spark, remove):
+    a, b = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    rows = spark.createDataFrame([(1, a), (2, a), (2, b), (2, b), (None, a)], "doc_id long, text string")
+    found = remove(rows).collect()
+    kept = [(r.doc_id, r.kept.decode() if isinstance(r.kept, (bytes, bytearray)) else r.kept) for r in found]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, ""), (2, b), (2, b), (None, a)], key=str)
+
+
 def test_no_documents(documents):
     nothing = documents.limit(0)
     assert similar_groups(nothing).count() == without_repeated_passages(nothing).count() == without_repeated_bytes(nothing).count() == 0
