@@ -24,28 +24,30 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return rows.where(~quality_rules.base_failed() & quality_rules.keep(rules)).select("row.*")
 
 
-def _numbered(docs: DataFrame, purpose: str) -> tuple[DataFrame, str]:
-    """The stored rows with a number of their own, and its column: ids can be NULL or shared by several rows."""
+def _identified(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number for each different id and text, and its column: ids can be NULL or shared by several texts."""
     number = "row_id"
     while number in map(str.lower, docs.columns):
         number += "_"
-    return stage(docs.withColumn(number, F.monotonically_increasing_id()), purpose), number
+    return docs.withColumn(number, F.xxhash64("doc_id", "text")), number
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group linked by 80 % common five-word shingles: the one with the smallest id; NULL comes last."""
-    rows, number = _numbered(docs, "rows-to-compare")
-    groups = similar_documents.similar_groups(rows, key=number, size=5, percent=80).select(number, "component_id")
+    rows, number = _identified(docs)
+    groups = similar_documents.similar_groups(rows, key=number, size=5, percent=80).select(number, "component_id").distinct()
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(number).alias("number"))
     first = rows.select(number, "doc_id").join(groups, number).groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select(F.col("first.number").alias(number)), number, "left_semi").select(*docs.columns)
+    kept = rows.join(first.select(F.col("first.number").alias(number)), number, "left_semi")
+    return kept.dropDuplicates([number]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without ten consecutive words of a benchmark item."""
-    rows, number = _numbered(docs, "rows-to-search")
+    rows, number = _identified(docs)
     found = contamination.find_contamination(rows, read_table(spark, sf_dir, "benchmark"), key=number)
-    return rows.join(found.where(F.size("hits") > 0).select(number), number, "left_anti").select(*docs.columns)
+    contaminated = stage(found.where(F.size("hits") > 0).select(number), "contaminated")
+    return rows.join(contaminated, number, "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
