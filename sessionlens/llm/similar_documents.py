@@ -107,14 +107,29 @@ def describe(documents: DataFrame, key: str, text: str, size: int) -> DataFrame:
     return documents.select(key, text).mapInArrow(compute, schema)
 
 
+def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few edges as connect what the edges between ``a`` and ``b`` connect: each node's to the smallest one that it reaches."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    ends, label = place.reshape(2, -1), np.arange(len(nodes))
+    while True:
+        roots = label[ends]
+        apart = roots[0] != roots[1]
+        if not apart.any():
+            break
+        np.minimum.at(label, roots.max(axis=0)[apart], roots.min(axis=0)[apart])
+        while (label[label] != label).any():
+            label = label[label]
+    linked = np.flatnonzero(label != np.arange(len(nodes)))
+    return nodes[linked], nodes[label[linked]]
+
+
 def _by_signature(signs: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(node, smallest node with a common signature) without repeats, and each signature with its smallest node."""
+    """Edges that connect all nodes with a common signature, and each signature with its smallest node."""
     order = np.lexsort((nodes, signs))
     signs, nodes = signs[order], nodes[order]
     first = changes(signs)
     least = nodes[np.maximum.accumulate(np.where(first, np.arange(len(nodes)), 0))]
-    edges = np.unique(np.stack([nodes, least])[:, nodes != least], axis=1)
-    return edges[0], edges[1], signs[first], nodes[first]
+    return *_spanning(nodes, least), signs[first], nodes[first]
 
 
 def _questions(hashes: bytes) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -177,7 +192,8 @@ def shared_signatures(documents: DataFrame, key: str, text: str, size: int, perc
     def connect(group: pa.Table) -> pa.Table:
         a, b, signs, nodes = (np.frombuffer(b"".join(x for x in group.column(c).to_pylist() if x), np.uint64 if c == "signs" else np.int64) for c in names[1:])
         more_a, more_b, _, _ = _by_signature(signs, nodes)
-        return pa.table({"a": np.concatenate([a, more_a]), "b": np.concatenate([b, more_b])})
+        a, b = _spanning(np.concatenate([a, more_a]), np.concatenate([b, more_b]))
+        return pa.table({"a": a, "b": b})
 
     keyed = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
     blocks = stage(keyed.mapInArrow(read, "block long, keys binary, hashes binary, bounds binary, sizes binary"), "shingles")
