@@ -242,7 +242,8 @@ def _links(families: DataFrame, documents: DataFrame, key: str, text: str, size:
     mine = F.pmod(F.xxhash64("node"), F.col("parts"))
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(mine, other).alias("low"), F.greatest(mine, other).alias("high")))
     placed = families.join(parts, "family").select("node", "family", F.explode(cells).alias("cell"))
-    rows = placed.join(documents.select(F.col(key).alias("node"), F.col(text).alias("text")), "node").select(
+    # Texts are shuffled to their families at every size; there can be too many families to send to all executors.
+    rows = placed.hint("merge").join(documents.select(F.col(key).alias("node"), F.col(text).alias("text")), "node").select(
         "node", "family", "cell.low", "cell.high", "text"
     )
 
