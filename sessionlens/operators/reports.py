@@ -97,23 +97,6 @@ def model_score_summary(predictions: DataFrame) -> DataFrame:
     return _score_summary(predictions, ["model_name"])
 
 
-def model_score_by_day(flat_predictions_with_arrival: DataFrame) -> DataFrame:
-    """Per (model_name, UTC arrival day): predictions, failures and mean score.
-
-    The input carries the flattened prediction rows with their line's ``received_at``.
-    """
-    score = clean_score("score")
-    return (
-        flat_predictions_with_arrival.withColumn("arrival_day", F.to_date("received_at"))
-        .groupBy("model_name", "arrival_day")
-        .agg(
-            F.count(F.lit(1)).alias("predictions"),
-            F.count_if(score.isNull()).alias("failed"),
-            F.avg(score).alias("mean_score"),
-        )
-    )
-
-
 def approx_collections_per_session(events: DataFrame, *, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct collections per (session, profile) with a HyperLogLog++ sketch.
 
