@@ -1,11 +1,8 @@
 """Strict JSON checks and variant helpers for the raw JSON Lines feeds.
 
-Spark's own JSON readers are lenient: they accept text after the first value, a second value
-on the same line, bare ``NaN`` and (in ``from_json``) repeated keys.  The feeds need the strict
-rule, so one small vectorised helper judges each line: is the text exactly one JSON value,
-of what kind, and does it have the shape the feed needs.  It runs on the JSON the standard
-library already parses in C.  Everything after that (parsing accepted lines into Spark's
-variant type, flattening, typing) runs JVM-side.
+Spark's own JSON readers are lenient: they accept text after the first value and a second value on the same line.
+:mod:`sessionlens.functions.strict_lines` judges lines by the strict rule with Spark expressions.  Other rules that a
+caller may set (:class:`JsonRules`) need the standard library's decoder; one vectorised function applies it.
 """
 
 from __future__ import annotations
@@ -74,7 +71,7 @@ COLLECTIONS, PREDICTIONS = "collections", "predictions"
 STRING_FIELDS = ("profile_id", "session_id", "collection_id", "model_name", "key_hash")
 NUMBER_FIELDS = ("x", "y", "pressure", "score", "confidence")
 
-_BLANK_CHARS = " \t\n\r\f\v"
+WHITE_SPACE = " \t\n\r\f\v"
 
 
 def _kind(value) -> str:
@@ -137,7 +134,7 @@ def line_verdict(text: str | None, feed: str, decoder: json.JSONDecoder | None =
     exactly one value with white space around it allowed: double-quoted strings only, no NaN
     or Infinity, nothing after the value and no object with the same key twice.
     """
-    if text is None or text.strip(_BLANK_CHARS) == "":
+    if text is None or text.strip(WHITE_SPACE) == "":
         return BLANK, BLANK
     try:
         value = (decoder or decoder_for()).decode(text)

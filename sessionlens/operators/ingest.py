@@ -11,8 +11,7 @@ Every line gets at most one reject reason, the first that applies:
   ``confidence`` is neither number nor null;
 * ``missing_timestamp`` (collections): ``metadata`` is absent or has no ``timestamp`` key.
 
-Lines are judged by one Arrow-batched check (strict JSON needs it, see
-``sessionlens.functions.jsonl``); everything after runs JVM-side.  Accepted lines are
+Lines are judged by Spark expressions (``sessionlens.functions.strict_lines``).  Accepted lines are
 flattened from ``from_json`` string maps, and read as Spark variants where a value's JSON type
 matters (field discovery, timestamps).  A flat row merges its objects left to right with the
 later key winning even when its value is null:
@@ -45,6 +44,7 @@ from sessionlens.functions.jsonl import (
     value_kind,
     verdict_udf,
 )
+from sessionlens.functions.strict_lines import with_verdicts
 from sessionlens.functions.times import epoch_millis, utc_date
 
 # Columns of the flat feeds and their types, in output order.  Keys found beyond these are
@@ -99,19 +99,15 @@ def classify_lines(lines: DataFrame, feed: str, rules: JsonRules = STRICT) -> Da
     """
     if feed not in (COLLECTIONS_FEED, PREDICTIONS_FEED):
         raise ValueError(f"unknown feed {feed!r}")
-    # The verdict is marked nondeterministic only to fence it: the optimizer then keeps later
-    # filters above it instead of pushing them (and their JSON parsing) below the spreading
-    # shuffle into a few input tasks.
-    verdict = verdict_udf(feed, rules).asNondeterministic()
-    judged = _spread(lines).select(
-        F.lit(feed).alias("feed"), *lines.columns, verdict(F.col("line")).alias("verdict")
-    )
+    if rules == STRICT:
+        judged = with_verdicts(_spread(lines), feed)
+    else:
+        verdict = verdict_udf(feed, rules).asNondeterministic()  # judged once, not again in every later filter
+        judged = _spread(lines).withColumn("_verdict", verdict("line")).withColumns(
+            {"kind": F.col("_verdict.kind"), "reason": F.col("_verdict.reason"), "_value": F.try_parse_json("line")}
+        )
     return judged.select(
-        "feed",
-        *lines.columns,
-        F.col("verdict.kind").alias("kind"),
-        F.col("verdict.reason").alias("reason"),
-        F.when(F.col("verdict.reason").isNull(), F.try_parse_json(F.col("line"))).alias("v"),
+        F.lit(feed).alias("feed"), *lines.columns, "kind", "reason", F.when(F.col("reason").isNull(), F.col("_value")).alias("v")
     )
 
 
