@@ -5,11 +5,13 @@ from __future__ import annotations
 import shutil
 
 import pyspark.sql.functions as F
+import pytest
 
 from sessionlens import tables
 from sessionlens.columns import COLLECTIONS_FEED, PREDICTIONS_FEED
 from sessionlens.operators import ingest, metrics, quality
 from sessionlens.functions.times import utc_hour_start
+from sessionlens.plans import by_folder
 from sessionlens.streaming import jobs as streams
 from tests.compare import assert_same_rows
 
@@ -118,3 +120,13 @@ def test_reject_monitor_stream(spark, tables_dir, tmp_path):
         .groupBy("feed", "window_start", "reason").count().withColumnRenamed("count", "lines")
     )
     assert_same_rows(got.columns, _rows(got), expected.columns, _rows(expected))
+
+
+@pytest.mark.parametrize("query", ["streaming_flatten_collections"])
+def test_tables_stored_as_folders_are_streamed_whole(spark, data_dir, tmp_path, query):
+    folder = f"{data_dir}/sf0.001"
+    for name in (tables.BEHAVIOUR_EVENTS, tables.SCORE_RECORDS, tables.COLLECTION_LINES, tables.PREDICTION_LINES):
+        tables.read_table(spark, folder, name).repartition(3).write.parquet(tables.table_path(str(tmp_path), name))
+    run = getattr(by_folder, query)
+    got, expected = run(spark, str(tmp_path)), run(spark, folder)
+    assert_same_rows(got.columns, _rows(got), expected.columns, _rows(expected), rel=1e-9)
