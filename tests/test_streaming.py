@@ -122,7 +122,9 @@ def test_reject_monitor_stream(spark, tables_dir, tmp_path):
     assert_same_rows(got.columns, _rows(got), expected.columns, _rows(expected))
 
 
-@pytest.mark.parametrize("query", ["streaming_flatten_collections", "streaming_flatten_predictions", "streaming_quality_counters"])
+@pytest.mark.parametrize("query", [
+    "streaming_flatten_collections", "streaming_flatten_predictions", "streaming_quality_counters", "streaming_session_metrics",
+])
 def test_tables_stored_as_folders_are_streamed_whole(spark, data_dir, tmp_path, query):
     folder = f"{data_dir}/sf0.001"
     for name in (tables.BEHAVIOUR_EVENTS, tables.SCORE_RECORDS, tables.COLLECTION_LINES, tables.PREDICTION_LINES):
