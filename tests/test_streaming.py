@@ -123,7 +123,7 @@ def test_reject_monitor_stream(spark, tables_dir, tmp_path):
 
 
 @pytest.mark.parametrize("query", [
-    "streaming_flatten_collections", "streaming_flatten_predictions", "streaming_quality_counters", "streaming_session_metrics",
+    "streaming_flatten_collections", "streaming_flatten_predictions", "streaming_quality_counters", "streaming_session_metrics", "streaming_reject_monitor",
 ])
 def test_tables_stored_as_folders_are_streamed_whole(spark, data_dir, tmp_path, query):
     folder = f"{data_dir}/sf0.001"
