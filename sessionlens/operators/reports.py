@@ -41,11 +41,12 @@ def duplicate_row_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows and repeated rows.
 
     Rows are grouped on every column (NULL equals NULL, NaN equals NaN in Spark grouping),
-    and the group sizes are summed, so one pass gives both counts.
+    and the group sizes are summed, so one pass gives both counts.  Rows are dealt out before they
+    are grouped: hardly any are equal, so a task that grouped its part of the input first would hold all of it.
     """
     parts = []
     for name, frame in tables.items():
-        groups = frame.groupBy(*frame.columns).agg(F.count(F.lit(1)).alias("n"))
+        groups = frame.repartition(*frame.columns).groupBy(*frame.columns).agg(F.count(F.lit(1)).alias("n"))
         parts.append(
             groups.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),

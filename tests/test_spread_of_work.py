@@ -5,11 +5,17 @@ from __future__ import annotations
 import glob
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from sessionlens.plans import by_folder
 from sessionlens.sinks import files
 
 
+def _plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tiny_profiles_are_exported_by_all_tasks(spark, tmp_path):
     # Made-up ids: 300 that stand together in their order have one row each, 300 others have 50.
     tiny = spark.range(300).select(F.format_string("a%03d", "id").alias("profile_id"), F.lit(0).alias("n"))
@@ -21,3 +27,10 @@ def test_tiny_profiles_are_exported_by_all_tasks(spark, tmp_path):
         folders[name.split("-")[1]].add(folder)
     assert len(set().union(*folders.values())) == 600
     assert max(map(len, folders.values())) < 200
+
+
+@pytest.mark.parametrize("query", ["duplicate_row_report"])
+def test_rows_are_dealt_out_before_equal_ones_are_sought(spark, data_dir, query):
+    # Below the last exchange of each branch stands what a task does with its own part of the input.
+    for branch in _plan(getattr(by_folder, query)(spark, f"{data_dir}/sf0.001")).split("FileScan")[:-1]:
+        assert "Aggregate" not in branch.rsplit("Exchange", 1)[1]
