@@ -29,7 +29,7 @@ def test_tiny_profiles_are_exported_by_all_tasks(spark, tmp_path):
     assert max(map(len, folders.values())) < 200
 
 
-@pytest.mark.parametrize("query", ["duplicate_row_report"])
+@pytest.mark.parametrize("query", ["duplicate_row_report", "session_behaviour_rhythm"])
 def test_rows_are_dealt_out_before_equal_ones_are_sought(spark, data_dir, query):
     # Below the last exchange of each branch stands what a task does with its own part of the input.
     for branch in _plan(getattr(by_folder, query)(spark, f"{data_dir}/sf0.001")).split("FileScan")[:-1]:
