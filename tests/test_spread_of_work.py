@@ -34,3 +34,15 @@ def test_rows_are_dealt_out_before_equal_ones_are_sought(spark, data_dir, query)
     # Below the last exchange of each branch stands what a task does with its own part of the input.
     for branch in _plan(getattr(by_folder, query)(spark, f"{data_dir}/sf0.001")).split("FileScan")[:-1]:
         assert "Aggregate" not in branch.rsplit("Exchange", 1)[1]
+
+
+def test_the_task_that_writes_the_single_file_reads_finished_metrics(spark, data_dir, monkeypatch):
+    plans, write = [], files.write_single_jsonl
+
+    def noted(frame, path):
+        plans.append(_plan(frame))
+        write(frame, path)
+
+    monkeypatch.setattr(files, "write_single_jsonl", noted)
+    assert by_folder.metrics_single_jsonl_sink(spark, f"{data_dir}/sf0.001").count() > 0
+    assert len(plans) == 1 and "Exchange" not in plans[0]
