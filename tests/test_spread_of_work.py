@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sessionlens.plans import by_folder
+from sessionlens.plans import by_folder, incremental
 from sessionlens.sinks import files
 
 
@@ -46,3 +46,16 @@ def test_the_task_that_writes_the_single_file_reads_finished_metrics(spark, data
     monkeypatch.setattr(files, "write_single_jsonl", noted)
     assert by_folder.metrics_single_jsonl_sink(spark, f"{data_dir}/sf0.001").count() > 0
     assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
+def test_folders_of_replaced_rows_are_found_without_a_search(spark, data_dir, monkeypatch):
+    plans, stage = [], incremental.stage
+
+    def noted(frame, purpose):
+        if purpose == "replaced-rows":
+            plans.append(_plan(frame))
+        return stage(frame, purpose)
+
+    monkeypatch.setattr(incremental, "stage", noted)
+    assert by_folder.incremental_session_metrics(spark, f"{data_dir}/sf0.001").count() > 0
+    assert len(plans) == 1 and "regexp" not in plans[0]
