@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from sessionlens import tables
 from sessionlens.plans import by_folder, incremental
 from sessionlens.sinks import files
 
@@ -59,3 +60,9 @@ def test_folders_of_replaced_rows_are_found_without_a_search(spark, data_dir, mo
     monkeypatch.setattr(incremental, "stage", noted)
     assert by_folder.incremental_session_metrics(spark, f"{data_dir}/sf0.001").count() > 0
     assert len(plans) == 1 and "regexp" not in plans[0]
+
+
+def test_metadata_is_not_merged_into_every_delivered_entry(spark, data_dir):
+    batch = incremental.staged_collection_batch(tables.collection_lines(spark, f"{data_dir}/sf0.001"))
+    assert "map_concat" not in _plan(batch)
+    assert batch.count() > 0
