@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 from collections import defaultdict
 
 import pytest
@@ -49,6 +50,12 @@ def test_the_task_that_writes_the_single_file_reads_finished_metrics(spark, data
     assert len(plans) == 1 and "Exchange" not in plans[0]
 
 
+def test_metadata_is_not_merged_into_every_delivered_entry(spark, data_dir):
+    batch = incremental.staged_collection_batch(tables.collection_lines(spark, f"{data_dir}/sf0.001"))
+    assert "map_concat" not in _plan(batch)
+    assert batch.count() > 0
+
+
 def test_folders_of_replaced_rows_are_found_without_a_search(spark, data_dir, monkeypatch):
     plans, stage = [], incremental.stage
 
@@ -62,7 +69,16 @@ def test_folders_of_replaced_rows_are_found_without_a_search(spark, data_dir, mo
     assert len(plans) == 1 and "regexp" not in plans[0]
 
 
-def test_metadata_is_not_merged_into_every_delivered_entry(spark, data_dir):
-    batch = incremental.staged_collection_batch(tables.collection_lines(spark, f"{data_dir}/sf0.001"))
-    assert "map_concat" not in _plan(batch)
-    assert batch.count() > 0
+def test_new_exports_make_no_files_but_those_of_the_profiles(spark, tmp_path):
+    # Made-up ids with every character that folder names escape.
+    ids = ["plain", "a b", "ü+é", *(f"x{chr(c)}y" for c in range(1, 128)), "", None]
+    rows = spark.createDataFrame([(i, n) for n, i in enumerate(ids)], "profile_id string, n int")
+    root = tmp_path / "export"
+    files.export_by_profile(rows, str(root))
+    assert not [name for _, _, names in os.walk(root) for name in names if not name.startswith("part-")]
+    folders = set(os.listdir(root))
+    files.export_by_profile(rows, str(root))  # Spark replaces the folders that are there
+    assert {name for name in os.listdir(root) if name.startswith("profile-id=")} == folders
+    files.export_by_profile(rows.where("n < 3"), str(root), full_refresh=True)
+    back = files.read_profile_export(spark, str(root), rows.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(zip(ids[:3], range(3), strict=True))
