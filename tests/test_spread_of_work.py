@@ -77,8 +77,22 @@ def test_new_exports_make_no_files_but_those_of_the_profiles(spark, tmp_path):
     files.export_by_profile(rows, str(root))
     assert not [name for _, _, names in os.walk(root) for name in names if not name.startswith("part-")]
     folders = set(os.listdir(root))
-    files.export_by_profile(rows, str(root))  # Spark replaces the folders that are there
+    files.export_by_profile(rows, str(root))  # replaces the files that are there
+    assert not [name for _, _, names in os.walk(root) for name in names if not name.startswith("part-")]
     assert {name for name in os.listdir(root) if name.startswith("profile-id=")} == folders
     files.export_by_profile(rows.where("n < 3"), str(root), full_refresh=True)
     back = files.read_profile_export(spark, str(root), rows.schema)
     assert sorted(map(tuple, back.collect())) == sorted(zip(ids[:3], range(3), strict=True))
+
+
+def test_repeated_exports_put_new_files_in_the_place_of_old_ones(spark, tmp_path):
+    schema, root = "profile_id string, n int", tmp_path / "export"
+    rows = spark.createDataFrame([("split", n) for n in range(500)] + [("small", 500), ("kept", 501)], schema)
+    by_spark = rows.withColumn("profile-id", F.col("profile_id")).repartition(3)
+    by_spark.write.partitionBy("profile-id").json(str(root))  # these files have checksums
+    for least in (0, 499, 0, 499):
+        files.export_by_profile(rows.where(f"n between {least} and 500"), str(root))
+        back = files.read_profile_export(spark, str(root), schema)
+        assert sorted(r.n for r in back.collect()) == list(range(least, 502))
+    assert len(list(root.glob("profile-id=small/part-*"))) == 2
+    assert os.listdir(tmp_path) == ["export"]
