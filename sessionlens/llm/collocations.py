@@ -24,7 +24,7 @@ from sessionlens.llm.repeats import changes, packed_by
 from sessionlens.staging import discard, stage
 
 LONGEST = 4
-_WORDS_AT_ONCE = 1_000_000
+_WORDS_AT_ONCE = 600_000
 _CUTS, _BETWEEN = np.zeros(256, bool), np.zeros(256, bool)
 _CUTS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _BETWEEN[[0x20, 0x09]] = True
@@ -138,7 +138,7 @@ def build_automaton(runs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
 def runs_of(shared: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """All runs that an automaton accepts, in order."""
     new = np.arange(LONGEST) >= shared[:, None]
-    places = np.zeros(new.shape, np.int64)
+    places = np.zeros(new.shape, np.int32)
     places[new] = np.arange(len(labels))
     return labels[np.maximum.accumulate(places, axis=0)] if len(labels) else labels.reshape(0, LONGEST)
 
@@ -172,11 +172,12 @@ def count_common_runs(blocks: DataFrame, least: int) -> DataFrame:
                 follows[at] = common[len(labels) :][which]
                 starts = np.flatnonzero(follows)
                 reach = np.logical_and.accumulate([follows[starts + i] for i in range(LONGEST - 1)])
-                tokens = np.append(tokens, np.zeros(LONGEST, np.uint32)).astype(np.int64)
+                tokens = np.append(tokens, np.zeros(LONGEST, np.uint32))
                 runs = np.stack([tokens[starts], *(np.where(reach[i], tokens[starts + i + 1], 0) for i in range(LONGEST - 1))], axis=1)
                 shared, arcs, weights = build_automaton(runs, np.ones(len(runs), np.int64))
-                runs = np.append(np.uint64(0), labels)[runs_of(shared, arcs)]
-                prefix = _hashes(labels, (runs_of(shared, arcs)[:, 0] << 32) + runs_of(shared, arcs)[:, 1])[len(labels) :]
+                runs = runs_of(shared, arcs)
+                prefix = _hashes(labels, (runs[:, 0].astype(np.int64) << 32) + runs[:, 1])[len(labels) :]
+                runs = np.append(np.uint64(0), labels)[runs]
                 span = (prefix >> np.uint64(33)).astype(np.int64) % ranges
                 for number in np.unique(span):
                     mine = span == number

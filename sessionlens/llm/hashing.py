@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 """Texts are taken in blocks of about this many bytes; one longer text is a block of its own."""
 
 WHITE_SPACE = np.zeros(256, bool)

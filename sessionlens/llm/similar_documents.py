@@ -26,7 +26,7 @@ from sessionlens.staging import discard, stage
 
 CELL_TOKENS = 1_000_000
 """Families with more shingles are compared in pairs of parts of about this size."""
-SIGNATURES_AT_ONCE = 3_000_000
+SIGNATURES_AT_ONCE = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
