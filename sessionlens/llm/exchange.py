@@ -17,6 +17,17 @@ from pyspark.sql import functions as F
 from sessionlens.llm.repeats import packed_by
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed byte by byte: their high bytes are mostly equal."""
+    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _buckets(hashes: np.ndarray, count: int) -> np.ndarray:
     return (hashes >> np.uint64(33)).astype(np.int64) % count
 
