@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionlens.llm.exchange import answers_in_order, ask
+from sessionlens.llm.exchange import answers_in_order, ask, pack_numbers, unpack_numbers
 from sessionlens.llm.hashing import mix, text_blocks, words_of
 from sessionlens.llm.repeats import changes, packed_by
 from sessionlens.staging import discard, stage
@@ -32,18 +32,20 @@ _BETWEEN |= _CUTS
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """32-bit numbers byte by byte: the high bytes are mostly equal and compress well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> bytes:
+    """The bytes from each start, one after the other."""
+    return data[np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)].tobytes()
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def pack_labels(labels: np.ndarray) -> bytes:
+    """Each distinct label once, and short numbers in place of all of them."""
+    distinct, numbers = np.unique(labels, return_inverse=True)
+    return len(distinct).to_bytes(8, "little") + distinct.tobytes() + pack_numbers(numbers)
 
 
-def _strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> bytes:
-    """The bytes from each start, one after the other."""
-    return data[np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)].tobytes()
+def unpack_labels(data: bytes) -> np.ndarray:
+    count = int.from_bytes(data[:8], "little")
+    return np.frombuffer(data, np.uint64, count, 8)[unpack_numbers(data[8 + 8 * count :])]
 
 
 def read_words(documents: DataFrame, text: str, language: str) -> DataFrame:
@@ -60,7 +62,7 @@ def read_words(documents: DataFrame, text: str, language: str) -> DataFrame:
         distinct, first, ids = np.unique(labels, return_index=True, return_inverse=True)
         tokens = np.zeros(len(ids) + new.sum(), np.int64)
         tokens[np.arange(len(ids)) + np.cumsum(new)] = ids + 1
-        binaries = [_planes(tokens), distinct.tobytes(), _strings(data, starts[first], sizes[first]), _planes(sizes[first]), _planes(spoken[first])]
+        binaries = [pack_numbers(tokens), distinct.tobytes(), _strings(data, starts[first], sizes[first]), pack_numbers(sizes[first]), pack_numbers(spoken[first])]
         lists = [pa.array([list(names)], pa.list_(pa.string())), pa.array([np.bincount(spoken, minlength=len(names))], pa.list_(pa.int64()))]
         return pa.RecordBatch.from_arrays([pa.array([number]), *(pa.array([b], pa.binary()) for b in binaries), *lists], names=[f.split()[0] for f in schema.split(", ")])
 
@@ -106,7 +108,7 @@ def _hashes(labels: np.ndarray, pairs: np.ndarray) -> np.ndarray:
 
 def _questions(tokens: bytes, labels: bytes) -> tuple[np.ndarray, list[np.ndarray]]:
     """The low half of each hash is enough: two items of a bucket that share it only seem more common than they are."""
-    tokens, labels = _from_planes(tokens), np.frombuffer(labels, np.uint64)
+    tokens, labels = unpack_numbers(tokens), np.frombuffer(labels, np.uint64)
     _, pairs, which = _pairs(tokens)
     hashes = _hashes(labels, pairs)
     counts = np.concatenate([np.bincount(tokens, minlength=len(labels) + 1)[1:], np.bincount(which, minlength=len(pairs))])
@@ -154,13 +156,13 @@ def count_common_runs(blocks: DataFrame, least: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
-                tokens, labels = _from_planes(row["tokens"]), np.frombuffer(row["labels"], np.uint64)
+                tokens, labels = unpack_numbers(row["tokens"]), np.frombuffer(row["labels"], np.uint64)
                 at, pairs, which = _pairs(tokens)
                 common = answers_in_order(_hashes(labels, pairs), row["answers"], row["buckets"], bool)
                 kept = np.flatnonzero(common[: len(labels)])
-                ends = np.cumsum(_from_planes(row["sizes"]), dtype=np.int64)
+                ends = np.cumsum(unpack_numbers(row["sizes"]), dtype=np.int64)
                 words = [row["words"][a:b].decode() for a, b in zip(np.append(0, ends)[kept], ends[kept], strict=True)]
-                languages = np.array(row["languages"], object)[_from_planes(row["language_of"])[kept]]
+                languages = np.array(row["languages"], object)[unpack_numbers(row["language_of"])[kept]]
                 bucket = (labels[kept] >> np.uint64(33)).astype(np.int64) % ranges
                 order = np.argsort(bucket, kind="stable")
                 numbers, packed = packed_by(bucket, [labels[kept], np.bincount(tokens, minlength=len(labels) + 1)[1:][kept]])
@@ -181,17 +183,18 @@ def count_common_runs(blocks: DataFrame, least: int) -> DataFrame:
                 span = (prefix >> np.uint64(33)).astype(np.int64) % ranges
                 for number in np.unique(span):
                     mine = span == number
-                    parts = build_automaton(runs[mine], weights[mine])
-                    yield rows(np.array([number]), [*(pa.array([p.tobytes()], pa.binary()) for p in parts), *[pa.nulls(1, pa.list_(pa.string()))] * 2])
+                    shared, arcs, counts = build_automaton(runs[mine], weights[mine])
+                    packed = [shared.tobytes(), pack_labels(arcs), counts.tobytes()]
+                    yield rows(np.array([number]), [*(pa.array([p], pa.binary()) for p in packed), *[pa.nulls(1, pa.list_(pa.string()))] * 2])
 
     def unite(group: pa.Table) -> pa.Table:
         words, automata = [], []
         for row in group.to_pylist():
-            labels, weights = np.frombuffer(row["labels"], np.uint64), np.frombuffer(row["weights"], np.int64)
+            weights = np.frombuffer(row["weights"], np.int64)
             if row["shared"] is None:
-                words.append((labels, weights, row["words"], row["languages"]))
+                words.append((np.frombuffer(row["labels"], np.uint64), weights, row["words"], row["languages"]))
             else:
-                automata.append((runs_of(np.frombuffer(row["shared"], np.uint8), labels), weights))
+                automata.append((runs_of(np.frombuffer(row["shared"], np.uint8), unpack_labels(row["labels"])), weights))
         tables = []
         if words:
             labels, weights = (np.concatenate([w[i] for w in words]) for i in range(2))

@@ -53,3 +53,12 @@ def test_automaton_accepts_its_runs():
     counts = Counter(map(tuple, runs.tolist()))
     assert dict(zip(map(tuple, collocations.runs_of(shared, arcs).tolist()), weights.tolist(), strict=True)) == counts
     assert len(arcs) < 4 * len(counts)
+
+
+def test_repeated_labels_take_few_bytes():
+    rng = np.random.default_rng(3)
+    labels = rng.integers(0, 1 << 63, 500, np.uint64)[rng.integers(0, 500, 20_000)]
+    packed = collocations.pack_labels(labels)
+    assert len(packed) < 2 * len(labels)
+    assert collocations.unpack_labels(packed).tolist() == labels.tolist()
+    assert len(collocations.unpack_labels(collocations.pack_labels(labels[:0]))) == 0
